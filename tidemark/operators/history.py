@@ -29,7 +29,7 @@ def with_partition(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
 
 def read_history(store: TableStore, table: str) -> DataFrame:
     """Stored rows of a history table, without the partition column."""
-    df = store.spark.read.option("mergeSchema", "true").parquet(store.path(table))
+    df = store.spark.read.parquet(store.path(table))
     return df.drop(PARTITION_COL)
 
 
@@ -45,7 +45,7 @@ def upsert(
     if not store.exists(table):
         store.overwrite(new, table, partition_by=[PARTITION_COL])
         return read_history(store, table)
-    existing = store.spark.read.option("mergeSchema", "true").parquet(store.path(table))
+    existing = store.spark.read.parquet(store.path(table))
     touched = new.select(PARTITION_COL).distinct()
     in_touched = existing.join(F.broadcast(touched), existing[PARTITION_COL].eqNullSafe(touched[PARTITION_COL]), "left_semi")
     new_keys = new.select(*keys).alias("n")
