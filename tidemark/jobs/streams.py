@@ -1,0 +1,68 @@
+"""Outcomes of the real-time trigger, computed from the archive of stream commits.
+
+``web_visits_stream`` carries each row's commit time (``arrived_at``).  These
+jobs compute, in batch, exactly what the streaming trigger in
+:mod:`tidemark.streaming.visits` emits when each commit is one micro-batch;
+see :mod:`tidemark.streaming.replay`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.jobs.common import open_job
+from tidemark.jobs.segments import customer_snapshot
+from tidemark.models.scoring import SCORE_COLUMN
+from tidemark.streaming.replay import replay_first_visits
+from tidemark.streaming.visits import ALERT_COLUMNS, MORTGAGE_KEYWORD, join_snapshot, score_and_filter
+
+SNAPSHOT_COLUMNS = [
+    "customer_id",
+    "customer_email",
+    "investice_web_visits_count_in_last_30d",
+    "pujcky_web_visits_count_in_last_30d",
+    "hypoteky_web_visits_count_in_last_30d",
+    "transactions_sum_amount_in_last_90d",
+]
+
+
+def stream_first_visit_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """First on-time visit per customer and UTC day, in arrival order."""
+    inputs, _ = open_job(spark, folder)
+    return replay_first_visits(inputs["web_visits_stream"])
+
+
+def stream_visit_feature_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept visits with the customer's latest features; unknown customers drop out."""
+    inputs, _ = open_job(spark, folder)
+    kept = replay_first_visits(inputs["web_visits_stream"])
+    return join_snapshot(kept, customer_snapshot(inputs).select(*SNAPSHOT_COLUMNS))
+
+
+def _alerts(inputs, keyword_first: bool) -> DataFrame:
+    keep = F.col("url").contains(MORTGAGE_KEYWORD) if keyword_first else None
+    kept = replay_first_visits(inputs["web_visits_stream"], keep=keep)
+    snapshot = customer_snapshot(inputs).select("customer_id")
+    return score_and_filter(join_snapshot(kept, snapshot)).select(*ALERT_COLUMNS)
+
+
+def realtime_mortgage_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts when a customer's first visit of the day is a mortgage page and the score is high."""
+    inputs, _ = open_job(spark, folder)
+    return _alerts(inputs, keyword_first=False)
+
+
+def realtime_alerts_keyword_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts from the first mortgage-page visit per customer and day."""
+    inputs, _ = open_job(spark, folder)
+    return _alerts(inputs, keyword_first=True)
+
+
+__all__ = [
+    "stream_first_visit_per_day",
+    "stream_visit_feature_join",
+    "realtime_mortgage_alerts",
+    "realtime_alerts_keyword_first",
+    "SCORE_COLUMN",
+]

@@ -1,0 +1,75 @@
+"""Exact batch replay of the visit stream's outcome from an archive of commits.
+
+Given every row with its commit time, this computes what the streaming
+trigger emits when each commit is one micro-batch: the watermark before a
+commit is the greatest visit time of all earlier commits minus the lateness,
+a visit at or below it is dropped, and the first remaining visit to arrive
+per customer and window is kept.  It serves audits and backfills of the
+stream's output without replaying micro-batches one by one.
+
+The running maximum over commits is a two-level scan: per commit, then per
+commit day, so no single task ever holds all commits.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.windows import parse_window
+
+
+def watermark_before_commit(rows: DataFrame, commit_col: str, time_col: str) -> DataFrame:
+    """Per commit: the greatest event time over all earlier commits (NULL first)."""
+    per_commit = rows.groupBy(commit_col).agg(F.max(time_col).alias("__cmax"))
+    day_us = F.lit(86_400 * 1_000_000)
+    per_commit = per_commit.withColumn("__day", F.floor(F.unix_micros(F.col(commit_col)) / day_us))
+    per_day = per_commit.groupBy("__day").agg(F.max("__cmax").alias("__dmax"))
+    days = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select("__day", F.max("__dmax").over(days).alias("__before_day"))
+    within = Window.partitionBy("__day").orderBy(commit_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        per_commit.withColumn("__within", F.max("__cmax").over(within))
+        .join(before_day, "__day")
+        .select(commit_col, F.greatest("__before_day", "__within").alias("__seen_max"))
+    )
+
+
+def replay_first_visits(
+    rows: DataFrame,
+    commit_col: str = "arrived_at",
+    id_col: str = "customer_id",
+    time_col: str = "visit_timestamp",
+    window: str = "24 hours",
+    lateness: str = "24 hours",
+    keep: Column | None = None,
+    start: datetime | None = None,
+) -> DataFrame:
+    """Rows the streaming dedup keeps, with their window bounds.
+
+    ``start`` skips commits at or before that moment, as a stream started
+    then would.  Within one commit, the earliest visit (then the smallest
+    URL) represents a key; the stream leaves that choice open.
+    """
+    if start is not None:
+        rows = rows.where(F.col(commit_col) > F.lit(start))
+    lateness_us = int(parse_window(lateness).total_seconds() * 1_000_000)
+    marks = watermark_before_commit(rows, commit_col, time_col)
+    bound = F.timestamp_micros(F.unix_micros(F.col("__seen_max")) - F.lit(lateness_us))
+    on_time = rows.join(marks, commit_col).where(F.col("__seen_max").isNull() | (F.col(time_col) > bound))
+    if keep is not None:
+        on_time = on_time.where(keep)
+    labelled = on_time.withColumn("__w", F.window(time_col, window))
+    order = F.struct(F.col(commit_col), F.col(time_col), F.col("url"))
+    first = labelled.groupBy(id_col, "__w").agg(
+        F.min_by(F.struct(F.col(time_col), F.col("url")), order).alias("__row")
+    )
+    return first.select(
+        id_col,
+        F.col(f"__row.{time_col}").alias(time_col),
+        F.col("__row.url").alias("url"),
+        F.col("__w.start").alias("window_start"),
+        F.col("__w.end").alias("window_end"),
+    )
