@@ -46,6 +46,9 @@ def upsert(
         store.overwrite(new, table, partition_by=[PARTITION_COL])
         return read_history(store, table)
     existing = store.spark.read.parquet(store.path(table))
+    # Partition values are read back as inferred types (a date, or NULL);
+    # compare and write them as the text they were written as.
+    existing = existing.withColumn(PARTITION_COL, F.col(PARTITION_COL).cast("string"))
     touched = new.select(PARTITION_COL).distinct()
     in_touched = existing.join(F.broadcast(touched), existing[PARTITION_COL].eqNullSafe(touched[PARTITION_COL]), "left_semi")
     new_keys = new.select(*keys).alias("n")

@@ -99,7 +99,7 @@ class TableStore:
         """Overwrite a table with rows that may be read from the table itself."""
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(staging)
-        self.overwrite(self.spark.read.parquet(staging), name)
+        self.overwrite(self.spark.read.schema(df.schema).parquet(staging), name)
         remove_own_path(self.spark, staging)
         return self.read(name)
 
@@ -112,7 +112,9 @@ class TableStore:
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        # The declared schema keeps partition values typed as written, even
+        # when a partition holds only NULLs.
+        staged = self.spark.read.schema(df.schema).parquet(staging)
         self.create_namespace(name)
         (
             staged.write.mode("overwrite")
