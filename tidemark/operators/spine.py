@@ -68,6 +68,18 @@ def target_spine(
     )
 
 
+def dated_spine(
+    ids: DataFrame, as_of_times: list[datetime | str], id_col: str = "customer_id"
+) -> DataFrame:
+    """The 'no target' spine at several as-of times, from one scan of ``ids``.
+
+    Each id row is repeated once per time by exploding the (short) list of
+    times, so a backfill reads the id table once, not once per date.
+    """
+    times = F.array(*[F.lit(as_utc(t)).cast("timestamp") for t in as_of_times])
+    return ids.select(F.col(id_col), F.lit(NO_TARGET).alias("target"), F.explode(times).alias("timestamp"))
+
+
 def spine_keys(spine: DataFrame, id_col: str = "customer_id", ts_col: str = "timestamp") -> DataFrame:
     """Distinct (id, timestamp) keys, so a repeated spine row never doubles a feature."""
     return spine.select(id_col, ts_col).dropDuplicates([id_col, ts_col])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.assemble import assemble, fill_defaults
 from tidemark.operators.history import latest_snapshot, read_history, upsert
 from tidemark.operators.quality import run_checks
-from tidemark.operators.spine import NO_TARGET, as_utc, is_utc_midnight, target_spine
+from tidemark.operators.spine import NO_TARGET, as_utc, dated_spine, is_utc_midnight, target_spine
 from tidemark.plans.customer_features import CUSTOMER_GROUPS
 from tidemark.plans.specs import Entity, FeatureGroup, RunParams, metadata_frame
 from tidemark.sources.tables import TableStore, remove_own_path
@@ -207,8 +207,7 @@ def backfill(
     into day buckets once, not once per date; the result is the same as
     one run per date, in any order.  Checks are not enforced here.
     """
-    spines = [run_spine(inputs, RunParams("no target", d)) for d in dates]
-    spine = reduce(DataFrame.unionByName, spines)
+    spine = dated_spine(inputs["bank_customers"], list(dates))
     params = RunParams("backfill", midnight_times=all(is_utc_midnight(d) for d in dates))
     frames = {g.name: g.compute(inputs, spine, params) for g in groups}
     staged, paths = _stage(store, frames)
