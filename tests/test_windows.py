@@ -138,3 +138,41 @@ def test_day_buckets_equal_exact_path_on_random_events(spark):
 
     for closed in ("neither", "right", "left", "both"):
         assert run("day", closed) == run("exact", closed)
+
+
+def test_known_times_equal_spine_join(spark):
+    rng = random.Random(11)
+    rows = [
+        (
+            rng.choice([1, 2, 3]),
+            datetime.fromtimestamp(utc(2024, 1, 1).timestamp() + rng.randint(0, 90 * 86400), tz=timezone.utc),
+            rng.choice([1.0, 2.0, None]),
+        )
+        for _ in range(300)
+    ]
+    events = spark.createDataFrame(rows, "customer_id bigint, t timestamp, amount double")
+    times = [utc(2024, 2, 1), utc(2024, 2, 15), utc(2024, 3, 1, 12)]
+    spine = spark.createDataFrame(
+        [(c, t) for c in (1, 2, 3, 4) for t in times], "customer_id bigint, timestamp timestamp"
+    )
+
+    def run(dense, known):
+        return sorted(
+            map(
+                tuple,
+                windowed_agg(
+                    events,
+                    spine,
+                    time_col="t",
+                    windows=["7d", "30d"],
+                    columns_fn=lambda w: [sum_windowed(f"s_{w}", F.col("amount")), count_windowed(f"c_{w}", F.col("amount"))],
+                    closed="right",
+                    dense=dense,
+                    as_of_times=times if known else None,
+                ).collect(),
+            ),
+            key=str,
+        )
+
+    for dense in (False, True):
+        assert run(dense, True) == run(dense, False)

@@ -101,6 +101,7 @@ def windowed_agg(
     cutoff: str | datetime = "row",
     as_of: datetime | str | None = None,
     grain: str = "auto",
+    as_of_times: Sequence[datetime | str] | None = None,
 ) -> DataFrame:
     """Aggregate events per spine key and look-back window.
 
@@ -110,8 +111,13 @@ def windowed_agg(
     timestamp instead keeps events at or before that run time, whatever the
     key's time (groups then exist for NULL times too).  ``as_of`` tells the
     planner that every spine row has that one time, which lets the cutoff
-    reach the Parquet scan.  ``grain`` is ``"day"`` (spine times are UTC
+    reach the Parquet scan.  ``as_of_times`` says the same for a short list
+    of times (a backfill).  ``grain`` is ``"day"`` (spine times are UTC
     midnights), ``"exact"`` or ``"auto"`` (split the spine by that test).
+
+    With known as-of times each event (or day bucket) is expanded only to
+    the times whose windows can hold it and aggregated per (id, time) before
+    meeting the spine, so nothing is joined pair by pair.
     """
     spans = [parse_window(w) for w in windows]
     labels = [window_label(w) for w in windows]
@@ -131,6 +137,15 @@ def windowed_agg(
             ev = ev.where(F.col(time_col) >= F.lit(moment - longest))
 
     day_ok = whole_days and (global_cut is None or is_utc_midnight(global_cut))
+    known = [as_utc(as_of)] if as_of is not None else [as_utc(t) for t in (as_of_times or [])]
+    if known and global_cut is None:
+        if as_of is None:
+            ev = ev.where(F.col(time_col) <= F.lit(max(known)))
+            if dense:
+                ev = ev.where(F.col(time_col) >= F.lit(min(known) - longest))
+        bucketed = day_ok and all(is_utc_midnight(t) for t in known)
+        out = _expanded(ev, specs, id_col, time_col, closed, dense, longest, sorted(set(known)), bucketed)
+        return _finish(out, keys, specs, id_col, ts_col, dense)
     if as_of is not None and grain == "auto":
         grain = "day" if is_utc_midnight(as_of) else "exact"
     if not day_ok:
@@ -153,7 +168,13 @@ def windowed_agg(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    return _finish(out, keys, specs, id_col, ts_col, dense, restrict=False)
+
+
+def _finish(out, keys, specs, id_col, ts_col, dense, restrict=True):
     names = [wc.name for _, _, wc in specs]
+    if not dense and restrict:
+        out = out.join(keys, [id_col, _ASOF], "left_semi")
     if dense:
         k, o = keys.alias("k"), out.alias("o")
         cond = (F.col(f"k.{id_col}") == F.col(f"o.{id_col}")) & F.col(f"k.{_ASOF}").eqNullSafe(
@@ -188,7 +209,7 @@ def _exact(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest
     return joined.groupBy(id_col, _ASOF).agg(*aggs)
 
 
-def _bucketed(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest):
+def _day_buckets(ev, specs, id_col, time_col):
     partial_names: dict[tuple[str, str], str] = {}
     partials = []
     for _, _, wc in specs:
@@ -198,6 +219,39 @@ def _bucketed(ev, keys, specs, id_col, time_col, closed, dense, global_cut, long
             partial_names[key] = alias
             partials.append(_agg(wc.agg, wc.value).alias(alias))
     combined = ev.withColumn(_BUCKET, _bucket_time(time_col)).groupBy(id_col, _BUCKET).agg(*partials)
+    return combined, partial_names
+
+
+def _expanded(ev, specs, id_col, time_col, closed, dense, longest, times, bucketed):
+    """Aggregate per (id, as-of time) for a known list of as-of times."""
+    if bucketed:
+        base, partial_names = _day_buckets(ev, specs, id_col, time_col)
+        tcol = _BUCKET
+    else:
+        base, partial_names, tcol = ev, None, time_col
+    longest_us = int(longest.total_seconds() * 1_000_000)
+    moments = F.array(*[F.lit(t).cast("timestamp") for t in times])
+
+    def may_hold(t):
+        cond = F.col(tcol) <= t
+        if dense:
+            cond = cond & (F.col(tcol) >= F.timestamp_micros(F.unix_micros(t) - F.lit(longest_us)))
+        return cond
+
+    exploded = base.select("*", F.explode(F.filter(moments, may_hold)).alias(_ASOF))
+    aggs = []
+    for _, span, wc in specs:
+        inside = in_time_window(F.col(_ASOF), F.col(tcol), span, closed)
+        if bucketed:
+            part = F.col(partial_names[(str(wc.value), wc.agg)])
+            aggs.append(_combine(wc.agg, F.when(inside, part)).alias(wc.name))
+        else:
+            aggs.append(_agg(wc.agg, F.when(inside, wc.value)).alias(wc.name))
+    return exploded.groupBy(id_col, _ASOF).agg(*aggs)
+
+
+def _bucketed(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest):
+    combined, partial_names = _day_buckets(ev, specs, id_col, time_col)
     joined = combined.join(keys, id_col, "inner").where(
         _cut(F.col(_BUCKET), F.col(_ASOF), global_cut, dense, longest, closed)
     )

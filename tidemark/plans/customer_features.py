@@ -51,6 +51,7 @@ def visit_counts(
         dense=dense,
         as_of=params.single_time,
         grain=grain,
+        as_of_times=params.as_of_times or None,
     )
 
 
@@ -74,6 +75,7 @@ def transaction_sums(
         cutoff=cutoff,
         as_of=params.single_time if cutoff == "row" else None,
         grain=grain,
+        as_of_times=(params.as_of_times or None) if cutoff == "row" else None,
     )
 
 

@@ -208,7 +208,9 @@ def backfill(
     one run per date, in any order.  Checks are not enforced here.
     """
     spine = dated_spine(inputs["bank_customers"], list(dates))
-    params = RunParams("backfill", midnight_times=all(is_utc_midnight(d) for d in dates))
+    params = RunParams(
+        "backfill", midnight_times=all(is_utc_midnight(d) for d in dates), as_of_times=tuple(dates)
+    )
     frames = {g.name: g.compute(inputs, spine, params) for g in groups}
     staged, paths = _stage(store, frames)
     written = store_groups(store, staged, groups)

@@ -57,6 +57,8 @@ class RunParams:
     shift_days: int = 0
     # True when every spine time is known to be a UTC midnight (backfills).
     midnight_times: bool = False
+    # The spine's as-of times when they are a known short list (backfills).
+    as_of_times: tuple = ()
 
     @property
     def grain(self) -> str:
