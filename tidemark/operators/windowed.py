@@ -143,7 +143,9 @@ def windowed_agg(
             ev = ev.where(F.col(time_col) <= F.lit(max(known)))
             if dense:
                 ev = ev.where(F.col(time_col) >= F.lit(min(known) - longest))
-        bucketed = day_ok and all(is_utc_midnight(t) for t in known)
+        # Day buckets pay off when each event would otherwise be expanded to
+        # several as-of times; for one time they only add a shuffle.
+        bucketed = len(set(known)) > 1 and day_ok and all(is_utc_midnight(t) for t in known)
         out = _expanded(ev, specs, id_col, time_col, closed, dense, longest, sorted(set(known)), bucketed)
         return _finish(out, keys, specs, id_col, ts_col, dense)
     if as_of is not None and grain == "auto":

@@ -212,11 +212,9 @@ def backfill(
         "backfill", midnight_times=all(is_utc_midnight(d) for d in dates), as_of_times=tuple(dates)
     )
     frames = {g.name: g.compute(inputs, spine, params) for g in groups}
-    staged, paths = _stage(store, frames)
-    written = store_groups(store, staged, groups)
-    for path in paths:
-        remove_own_path(spark, path)
-    return written
+    # No checks run here, so each group's frame is computed once, by its
+    # upsert; staging it first would only add a write.
+    return store_groups(store, frames, groups)
 
 
 def read_feature_table(store: TableStore, entity: Entity, table: str, groups: Sequence[FeatureGroup] = CUSTOMER_GROUPS) -> DataFrame:
