@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import pieces
+from tidemark.llm import pieces, simhash
 
 BPE_MODEL = "piece_bpe_32k.model"
 
@@ -34,3 +34,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         pieces.packed_sha256("ids").alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: 4-word shingles, at most 4 differing bits."""
+    return simhash.near_groups(table(spark, folder, "documents"), shingle=4, max_bits=4)
