@@ -151,6 +151,13 @@ def read_model(path: str | os.PathLike) -> bytes:
         return f.read()
 
 
+def vocabulary(model: bytes) -> list[str]:
+    """The pieces of a model that stand for text, in order of their ids."""
+    spec = sentencepiece_model_pb2.ModelProto()
+    spec.ParseFromString(model)
+    return [p.piece for p in spec.pieces if p.type == NORMAL]
+
+
 def encode(text: Column | str, model: bytes) -> Column:
     """Ids of each text as ``array<int>``, begin and end included.
 

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import pieces, simhash
+from tidemark.llm import language_id, line_quality, mixing, pieces, sharding, simhash
+from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
 
@@ -39,3 +40,34 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 differing bits."""
     return simhash.near_groups(table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base counts and the line filter's verdict for every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    judged = docs.select("doc_id", line_quality.judge("text", cleaned=False).alias("judged"))
+    return judged.select("doc_id", *[f"judged.{name}" for name in line_quality.FIELDS if name != "cleaned"])
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of 150 % of all words takes."""
+    docs = table(spark, folder, "documents")
+    mixed = mixing.mix(docs.select(F.col("doc_id").alias("key"), "source", mixing.word_count("text").alias("size")))
+    return mixed.select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among 64."""
+    docs = table(spark, folder, "documents").select("doc_id")
+    return sharding.place(docs, ["doc_id"], [f"shard-{i:05d}" for i in range(64)])
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold("doc_id") == 0, F.lit(False))
+    model = language_id.train(docs.where(~held_out), pieces.vocabulary(bpe_model()))
+    best = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(docs, model).alias("best"))
+    return best.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
