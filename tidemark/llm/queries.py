@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, line_quality, mixing, pieces, sharding, simhash
+from tidemark.llm import language_id, line_quality, mixing, pieces, sharding, simhash, toxicity
 from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -71,3 +71,18 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out), pieces.vocabulary(bpe_model()))
     best = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(docs, model).alias("best"))
     return best.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fitted on the labelled ones of ``docs``; repeated labels of a document count once."""
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth of them are held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id") == 0, F.lit(False))
+    model = toxicity_model(docs.where(~held_out), table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
