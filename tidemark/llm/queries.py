@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, line_quality, mixing, pieces, sharding, simhash, toxicity
+from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, sharding, simhash, toxicity
 from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -86,3 +86,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model(docs.where(~held_out), table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def hmm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of them is held out of training."""
+    return hmm.score(table(spark, folder, "documents").select("doc_id", "text"), fold("doc_id") == 1)

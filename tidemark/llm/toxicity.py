@@ -6,9 +6,9 @@ swapped for others of their kind ("women" for "men").  The loss adds the squared
 change of the score's logit between text and copy, so weight moves off the
 identity terms and neutral mentions of a group are not taken for insults.
 
-Texts are lower-cased and cut into words; a feature is any run of six characters
-of a word set between ``<`` and ``>``, or all of a shorter word.  Each feature
-counts once for a text.
+Texts are lower-cased and cut into words, each set between ``<`` and ``>``.
+Features are whole words and their runs of six characters; each counts once for
+a text.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def parts(text: str) -> set[str]:
     found: set[str] = set()
     for word in set(WORDS.findall(text.lower())):
         word = f"<{word}>"
-        found.update(word[i : i + PART] for i in range(max(1, len(word) - PART + 1)))
+        found.add(word)
+        found.update(word[i : i + PART] for i in range(len(word) - PART + 1))
     return found
 
 
@@ -96,7 +97,7 @@ def present(finder: ahocorasick.Automaton | None, text: str | None) -> list[int]
     return sorted({n for _, n in finder.iter(marked(text))}) if finder and text else []
 
 
-def fit(texts: list[list[int]], toxic: np.ndarray, pairs: list[tuple[list[int], list[int]]], size: int, swap_penalty: float, ridge: float = 0.3, steps: int = 300) -> tuple[np.ndarray, float]:
+def fit(texts: list[list[int]], toxic: np.ndarray, pairs: list[tuple[list[int], list[int]]], size: int, swap_penalty: float, ridge: float = 3.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias by gradient steps; both classes weigh the same.
 
     ``pairs`` are features of texts and of their swapped copies.
@@ -149,7 +150,7 @@ def train(
     share = total[1] / (total[0] + total[1])
     seen = sample.select("toxic", F.explode(parts_of("text")).alias("part")).groupBy("part").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
     spread = F.pow(F.col("bad") - F.col("n") * share, 2) / (F.col("n") * share * (1 - share))
-    best = seen.where("n >= 3").withColumn("spread", spread).where("spread > 8").orderBy(F.desc("spread"), "part").limit(max_features)
+    best = seen.where("n >= 3").withColumn("spread", spread).where("spread > 20").orderBy(F.desc("spread"), "part").limit(max_features)
     model = ToxicityModel(weights={r.part: 0.0 for r in best.collect()})
 
     @F.arrow_udf("array<array<int>>")
