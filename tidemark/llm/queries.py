@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, sharding, simhash, toxicity
+from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, sharding, simhash, toxicity, vector_search
 from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def hmm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document; a fifth of them is held out of training."""
     return hmm.score(table(spark, folder, "documents").select("doc_id", "text"), fold("doc_id") == 1)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
