@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, sharding, simhash, toxicity, vector_search
+from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, secret_scan, sharding, simhash, toxicity, vector_search
 from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -96,3 +96,14 @@ def hmm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all."""
     return vector_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def dictionary() -> secret_scan.Dictionary:
+    """The words among the public model's pieces."""
+    return secret_scan.Dictionary([p.strip(pieces.SPACE) for p in pieces.vocabulary(bpe_model())])
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every opaque string in the documents, with the chance that it is a secret."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    return secret_scan.scan(docs, dictionary(), path="source").drop("source", "features")
