@@ -29,8 +29,7 @@ def share_below(key: Column | str, wanted: int, total: int) -> Column:
     """True for about ``wanted`` of ``total`` rows, the same ones in every run."""
     if total <= wanted:
         return F.lit(True)
-    limit = int((1 << 62) * (wanted / total)) - (1 << 61)
-    return F.shiftright(F.xxhash64(key, F.lit("sample")), 1) < limit
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 32)) < int((1 << 32) * (wanted / total))
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
