@@ -80,29 +80,25 @@ def time_windowed(
     return F.when(in_time_window(ts, event_time, window, closed), _as_col(value))
 
 
-# SQL-callable forms for SQL-authored features.  The window length is an
-# INTERVAL given as text such as '30 days'; both ends of the window are open.
-WINDOW_SQL_FUNCTIONS = {
-    "is_time_window": (
-        "CREATE OR REPLACE TEMPORARY FUNCTION is_time_window("
-        "ts TIMESTAMP, date_col TIMESTAMP, time_window INTERVAL) "
-        "RETURNS BOOLEAN RETURN date_col > ts - time_window AND date_col < ts"
-    ),
-    **{
-        f"time_windowed_{name}": (
-            f"CREATE OR REPLACE TEMPORARY FUNCTION time_windowed_{name}("
-            f"col {sql_type}, ts TIMESTAMP, date_col TIMESTAMP, time_window INTERVAL) "
-            f"RETURNS {sql_type} "
-            "RETURN CASE WHEN is_time_window(ts, date_col, time_window) THEN col ELSE NULL END"
-        )
-        for name, sql_type in (
-            ("string", "STRING"),
-            ("long", "BIGINT"),
-            ("double", "DOUBLE"),
-            ("boolean", "BOOLEAN"),
+# Types that SQL-authored features can mask, by the suffix of their function.
+MASKED_TYPES = {"string": "STRING", "long": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
+
+
+def window_sql_functions() -> dict[str, str]:
+    """DDL of the window masks for SQL text, open at both ends.
+
+    The length is text such as ``'30 days'``.  Like :func:`in_time_window` they
+    compare elapsed microseconds, so a day is 24 hours in any session zone.
+    """
+    age = "unix_micros(as_of) - unix_micros(event_time)"
+    length = "unix_micros(to_timestamp('2000-01-01 00:00:00Z') + look_back) - unix_micros(to_timestamp('2000-01-01 00:00:00Z'))"
+    arguments = "as_of TIMESTAMP, event_time TIMESTAMP, look_back INTERVAL"
+    made = {"is_time_window": f"({arguments}) RETURNS BOOLEAN RETURN {age} > 0 AND {age} < {length}"}
+    for suffix, kind in MASKED_TYPES.items():
+        made[f"time_windowed_{suffix}"] = (
+            f"(masked {kind}, {arguments}) RETURNS {kind} RETURN IF(is_time_window(as_of, event_time, look_back), masked, NULL)"
         )
-    },
-}
+    return {name: f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{rest}" for name, rest in made.items()}
 
 
 def register_window_functions(spark: SparkSession) -> list[str]:
@@ -111,6 +107,7 @@ def register_window_functions(spark: SparkSession) -> list[str]:
     They are SQL functions, so Catalyst inlines their bodies into the plan
     and no Python runs per row.
     """
-    for ddl in WINDOW_SQL_FUNCTIONS.values():
+    functions = window_sql_functions()
+    for ddl in functions.values():
         spark.sql(ddl)
-    return list(WINDOW_SQL_FUNCTIONS)
+    return list(functions)

@@ -59,7 +59,9 @@ def mortgage_interest_model_training(spark: SparkSession, folder: str) -> DataFr
 
     Positives are the mortgage target's labelled moments, negatives every
     customer at the daily as-of time who is not labelled.  Features are
-    looked up as of each row's time and missing ones count as 0.  Rows are
+    looked up as of each row's time.  Moments before a customer's first stored
+    day say nothing about interest, so they are neither learned from nor scored;
+    in stored rows a missing value counts as 0.  Rows are
     split by customer hash into train and test; every row is returned with
     its split, label and score, so held-out quality can be measured.
     """
@@ -72,6 +74,7 @@ def mortgage_interest_model_training(spark: SparkSession, folder: str) -> DataFr
     )
     spine = positives.unionByName(negatives).select("customer_id", "timestamp", "target")
     rows = training_set(store, CUSTOMER, spine, [FeatureLookup("product_features", MODEL_FEATURES)], label="target")
+    rows = rows.where(F.coalesce(*MODEL_FEATURES).isNotNull())
     rows = fill_defaults(rows, {f: 0 for f in MODEL_FEATURES}).withColumn(
         "label", (F.col("target") == F.lit(MORTGAGE_TARGET)).cast("double")
     )

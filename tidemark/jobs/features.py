@@ -14,7 +14,7 @@ from tidemark.functions.windows import register_window_functions
 from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, open_job
 from tidemark.operators.assemble import attribute_features, fill_defaults
 from tidemark.operators.quality import run_checks
-from tidemark.operators.spine import NO_TARGET, spine_keys, target_spine
+from tidemark.operators.spine import NO_TARGET, target_spine
 from tidemark.operators.windowed import (
     count_windowed,
     max_windowed,
@@ -162,26 +162,10 @@ FROM j GROUP BY customer_id, ts
 """
 
 
-# SQL-authored transaction feature: the run timestamp is a global cutoff and
-# the windows use the registered SQL window functions.
-TRANSACTION_SUMS_SQL_FEATURE = """
-SELECT customer_id, timestamp,
-  sum(time_windowed_double(amount_czk, timestamp, process_date, '30 days')) AS transactions_sum_amount_in_last_30d,
-  sum(time_windowed_double(amount_czk, timestamp, process_date, '60 days')) AS transactions_sum_amount_in_last_60d,
-  sum(time_windowed_double(amount_czk, timestamp, process_date, '90 days')) AS transactions_sum_amount_in_last_90d
-FROM card_transactions JOIN target_store USING (customer_id)
-WHERE process_date <= :run_timestamp
-GROUP BY customer_id, timestamp
-"""
-
-
 def transaction_sums_run_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Named-target sums where the run timestamp, not the row's, cuts events."""
     inputs, _ = open_job(spark, folder)
-    register_window_functions(spark)
-    publish_view(spine_keys(_named_spine(inputs)), "target_store")
-    publish_view(inputs["card_transactions"], "card_transactions")
-    return spark.sql(TRANSACTION_SUMS_SQL_FEATURE, args={"run_timestamp": RUN_AS_OF})
+    return transaction_sums(inputs["card_transactions"], _named_spine(inputs), NAMED, dense=False, cutoff=RUN_AS_OF)
 
 
 TRANSACTION_SUMS_RUN_CUTOFF_SQL = f"""

@@ -14,7 +14,7 @@ from tidemark.operators.spine import NO_TARGET, target_spine
 from tidemark.plans.customer_features import ACCOUNT, CUSTOMER, CUSTOMER_GROUPS, EMAIL_GROUP
 from tidemark.plans.feature_runs import backfill, compute_groups, read_feature_table
 from tidemark.plans.specs import RunParams
-from tidemark.plans.upsell import EXPORTS, SEGMENT_SQL, evaluate_segments
+from tidemark.plans.upsell import EXPORTS, evaluate_segments
 
 DAILY = RunParams(NO_TARGET, RUN_AS_OF)
 

@@ -29,7 +29,13 @@ def asof_lookup(
 ) -> DataFrame:
     """Spine columns followed by the looked-up ``features``."""
     spine_cols = spine.columns
-    hist = history.where(F.col(history_ts_col).isNotNull()).select(
+    # Only history of the spine's ids up to its last moment can match, so the
+    # rest is left out before anything is shuffled by time.
+    last = spine.agg(F.max(ts_col)).first()[0]
+    history = history.where(F.col(history_ts_col) <= F.lit(last)).join(
+        spine.select(F.col(id_col).alias("__wanted")).distinct(), F.col(id_col) == F.col("__wanted"), "left_semi"
+    )
+    hist = history.select(
         F.col(id_col).alias("__id"),
         F.col(history_ts_col).alias("__t"),
         F.lit(0).alias("__side"),

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
 from tidemark.sources.tables import TableStore
 
 PARTITION_COL = "as_of_date"
@@ -28,9 +29,11 @@ def with_partition(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
 
 
 def read_history(store: TableStore, table: str) -> DataFrame:
-    """Stored rows of a history table, without the partition column."""
-    df = store.spark.read.parquet(store.path(table))
-    return df.drop(PARTITION_COL)
+    """Stored rows of a history table, without the partition column.
+
+    Dates stored before a feature existed have NULL for it.
+    """
+    return store.spark.read.option("mergeSchema", "true").parquet(store.path(table)).drop(PARTITION_COL)
 
 
 def upsert(
@@ -40,23 +43,27 @@ def upsert(
     keys: tuple[str, ...] = ("customer_id", "timestamp"),
     ts_col: str = "timestamp",
 ) -> DataFrame:
-    """Insert or replace rows by key; returns the history afterwards."""
-    new = with_partition(rows, ts_col)
-    if not store.exists(table):
-        store.overwrite(new, table, partition_by=[PARTITION_COL])
+    """Insert or replace rows by key; returns the history afterwards.
+
+    The new rows are computed once, and only the stored dates they touch are
+    read: their list is as short as the calendar, so it becomes a filter on
+    partitions.
+    """
+    store.finish_replacing(table, [PARTITION_COL])
+    if not store.has_rows(table):
+        store.overwrite(with_partition(rows, ts_col), table, partition_by=[PARTITION_COL])
         return read_history(store, table)
-    existing = store.spark.read.parquet(store.path(table))
-    # Partition values are read back as inferred types (a date, or NULL);
-    # compare and write them as the text they were written as.
-    existing = existing.withColumn(PARTITION_COL, F.col(PARTITION_COL).cast("string"))
-    touched = new.select(PARTITION_COL).distinct()
-    in_touched = existing.join(F.broadcast(touched), existing[PARTITION_COL].eqNullSafe(touched[PARTITION_COL]), "left_semi")
-    new_keys = new.select(*keys).alias("n")
-    old = in_touched.alias("o")
-    cond = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys])
-    kept = old.join(new_keys, cond, "left_anti")
-    merged = kept.unionByName(new, allowMissingColumns=True)
-    store.overwrite_partitions(merged, table, [PARTITION_COL])
+    new = checkpointed(with_partition(rows, ts_col))
+    dates = [r[0] for r in new.select(PARTITION_COL).distinct().collect()]
+    date = F.col(PARTITION_COL)
+    touched = date.isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = date.isNull() | F.coalesce(touched, F.lit(False))
+    existing = store.spark.read.option("mergeSchema", "true").parquet(store.path(table)).where(touched)
+    old = existing.withColumn(PARTITION_COL, date.cast("string")).alias("o")
+    match = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys])
+    kept = old.join(new.select(*keys).alias("n"), match, "left_anti")
+    store.overwrite_partitions(kept.unionByName(new, allowMissingColumns=True), table, [PARTITION_COL])
     return read_history(store, table)
 
 

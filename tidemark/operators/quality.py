@@ -92,8 +92,3 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
         ]
     )
     return metrics.select(F.inline(rows))
-
-
-def all_passed(report: DataFrame) -> bool:
-    """True when every row of a (small, one-row-per-check) report passed."""
-    return report.where(~F.col("passed")).limit(1).count() == 0

@@ -18,7 +18,7 @@ from tidemark.functions.text import EMAIL_VALID_PATTERN, contains_keyword
 from tidemark.operators.assemble import attribute_features
 from tidemark.operators.quality import AverageFailsBelow, InvalidCount, MissingPercent
 from tidemark.operators.spine import spine_keys
-from tidemark.operators.windowed import sum_windowed, windowed_agg
+from tidemark.operators.windowed import WindowedColumn, sum_windowed, windowed_agg
 from tidemark.plans.specs import Entity, FeatureGroup, FeatureSpec, RunParams
 
 CUSTOMER = Entity("customer", "customer_id")
@@ -31,6 +31,14 @@ VISIT_WINDOWS = ("14d", "30d", "90d")
 TRANSACTION_WINDOWS = ("30d", "60d", "90d")
 
 
+def keyword_counts(window: str) -> list[WindowedColumn]:
+    """For each product, how many visited URLs of a window contain its keyword."""
+    return [
+        sum_windowed(f"{product}_web_visits_count_in_last_{window}", contains_keyword("url", product).cast("int"))
+        for product in PRODUCTS
+    ]
+
+
 def visit_counts(
     visits: DataFrame, spine: DataFrame, params: RunParams, dense: bool = True, grain: str = "auto"
 ) -> DataFrame:
@@ -43,10 +51,7 @@ def visit_counts(
         spine,
         time_col="visit_timestamp",
         windows=VISIT_WINDOWS,
-        columns_fn=lambda w: [
-            sum_windowed(f"{p}_web_visits_count_in_last_{w}", contains_keyword("url", p).cast("int"))
-            for p in PRODUCTS
-        ],
+        columns_fn=keyword_counts,
         closed="right",
         dense=dense,
         as_of=params.single_time,

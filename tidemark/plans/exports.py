@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,8 +154,28 @@ EXPORT_LOG = "segments.export_logs"
 _ID_COLUMNS = (("customer_id", T.LongType()), ("account_id", T.LongType()))
 
 
+# Declared, since partition values such as run id '001' would be read as numbers,
+# and a store whose first runs had no members has no file to take types from.
+SEGMENT_STORE_SCHEMA = "use_case string, export_name string, run_id string, segment string, customer_id bigint, account_id bigint"
+EXPORT_LOG_SCHEMA = (
+    "use_case string, export_name string, run_id string, destination string, segment string, "
+    "member_count bigint, export_id string, logged_at timestamp"
+)
+
+
+def _store_run(store: TableStore, rows: DataFrame, table: str) -> None:
+    """Write one export run's rows in place of those an earlier attempt left."""
+    store.create_namespace(table)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("use_case", "export_name", "run_id")
+        .parquet(store.path(table))
+    )
+
+
 def append_segment_store(store: TableStore, spec: ExportSpec, members: DataFrame, run_id: str) -> DataFrame:
-    """Append a run's members, partitioned by run; earlier runs stay as they are."""
+    """Store a run's members; other runs stay, and a repeated run replaces its own."""
     ids = [
         (F.col(c) if c in members.columns else F.lit(None)).cast(t).alias(c) for c, t in _ID_COLUMNS
     ]
@@ -167,18 +186,20 @@ def append_segment_store(store: TableStore, spec: ExportSpec, members: DataFrame
         F.col("segment"),
         *ids,
     )
-    store.append(rows, SEGMENT_STORE, partition_by=["run_id"])
+    _store_run(store, rows, SEGMENT_STORE)
     return read_segment_store(store)
 
 
 def read_segment_store(store: TableStore) -> DataFrame:
-    return store.read(SEGMENT_STORE).select(
-        "use_case", "export_name", "run_id", "segment", "customer_id", "account_id"
-    )
+    stored = store.spark.read.schema(SEGMENT_STORE_SCHEMA).parquet(store.path(SEGMENT_STORE))
+    return stored.select("use_case", "export_name", "run_id", "segment", "customer_id", "account_id")
 
 
 def append_export_log(store: TableStore, spec: ExportSpec, members: DataFrame, run_id: str) -> DataFrame:
-    """Append one row per configured segment with its member count (0 if empty)."""
+    """Log one row per configured segment with its member count (0 if empty).
+
+    A repeated run replaces its own rows.
+    """
     spark = members.sparkSession
     counts = members.groupBy("segment").agg(F.count(F.lit(1)).alias("__n"))
     keys = spark.createDataFrame([(k,) for k, _ in spec.segments], "segment string")
@@ -192,8 +213,9 @@ def append_export_log(store: TableStore, spec: ExportSpec, members: DataFrame, r
         F.lit(export_id(spec.name)).alias("export_id"),
         F.current_timestamp().alias("logged_at"),
     )
-    store.append(rows, EXPORT_LOG)
-    return store.read(EXPORT_LOG)
+    _store_run(store, rows, EXPORT_LOG)
+    log = store.spark.read.schema(EXPORT_LOG_SCHEMA).parquet(store.path(EXPORT_LOG))
+    return log.select(rows.columns)
 
 
 @dataclass
@@ -229,7 +251,3 @@ def run_export(
     delivered = exporter_for(destination)(spec, members, destination, ctx)
     log = append_export_log(ctx.store, spec, members, ctx.run_id)
     return ExportRun(members, delivered, log)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -1,8 +1,8 @@
 """Feature runs: compute groups for a spine, check them, then store them.
 
 A run computes every selected group over the distinct keys of its spine,
-unfilled, and stages each group's frame once as a written table, so checks
-and writes read the same rows without recomputing them.  All checks run
+unfilled, and checkpoints each group's frame once, so checks and writes read
+the same rows without recomputing them.  All checks run
 before any write; if one fails nothing is stored.  Stored groups are
 upserted into their own date-partitioned histories (one per group, so a run
 of one group never blanks another's columns), metadata is upserted on
@@ -11,9 +11,8 @@ of one group never blanks another's columns), metadata is upserted on
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -26,7 +25,8 @@ from tidemark.operators.quality import run_checks
 from tidemark.operators.spine import NO_TARGET, as_utc, dated_spine, is_utc_midnight, target_spine
 from tidemark.plans.customer_features import CUSTOMER_GROUPS
 from tidemark.plans.specs import Entity, FeatureGroup, RunParams, metadata_frame
-from tidemark.sources.tables import TableStore, remove_own_path
+from tidemark.session import checkpointed
+from tidemark.sources.tables import TableStore
 
 
 class FeatureRunError(RuntimeError):
@@ -42,7 +42,6 @@ class RunResult:
     report: DataFrame
     passed: bool
     written: bool = False
-    staging: list[str] = field(default_factory=list)
 
 
 def validate(params: RunParams) -> RunParams:
@@ -117,17 +116,6 @@ def dry_run(
     )
 
 
-def _stage(store: TableStore, frames: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], list[str]]:
-    run = uuid.uuid4().hex
-    staged, paths = {}, []
-    for name, df in frames.items():
-        path = f"{store.root}/_runs/{run}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        staged[name] = store.spark.read.parquet(path)
-        paths.append(path)
-    return staged, paths
-
-
 def upsert_metadata(store: TableStore, entity: Entity, metadata: DataFrame) -> DataFrame:
     """Insert or replace metadata rows on (entity, feature)."""
     table = entity.metadata_table
@@ -168,32 +156,32 @@ def materialize(
     groups: Sequence[FeatureGroup] = CUSTOMER_GROUPS,
     raise_on_failure: bool = False,
 ) -> RunResult:
-    """Compute, check, and only if every check passes, store a run."""
+    """Compute, check, and only if every check passes, store a run.
+
+    The groups are computed once, into checkpoints outside the store, which
+    Spark removes when nothing refers to them.  Runs for a named target hold
+    labelled moments, so only runs without one refresh the latest snapshot.
+    """
     validate(params)
     spine = run_spine(inputs, params)
-    staged, paths = _stage(store, compute_groups(inputs, spine, params, groups))
-    report = check_report(staged, groups) if any(g.checks for g in groups) else None
-    passed = report is None or report.where(~F.col("passed")).limit(1).count() == 0
-    metadata = feature_metadata(spark, staged, groups)
-    result = RunResult(spine, staged, table_frames(staged, groups), metadata, report, passed, staging=paths)
+    frames = {name: checkpointed(df) for name, df in compute_groups(inputs, spine, params, groups).items()}
+    report = check_report(frames, groups) if any(g.checks for g in groups) else None
+    passed = report is None or report.where(~F.col("passed")).isEmpty()
+    metadata = feature_metadata(spark, frames, groups)
+    result = RunResult(spine, frames, table_frames(frames, groups), metadata, report, passed)
     if not passed:
         if raise_on_failure:
             raise FeatureRunError("feature checks failed; nothing was written")
         return result
-    store_groups(store, staged, groups)
+    store_groups(store, frames, groups)
     for entity in {g.entity for g in groups}:
         upsert_metadata(store, entity, metadata.where(F.col("entity") == entity.name))
-        refresh_latest(store, entity, CUSTOMER_GROUPS if entity.name == "customer" else groups)
+        if params.target == NO_TARGET:
+            refresh_latest(store, entity, CUSTOMER_GROUPS if entity.name == "customer" else groups)
     result.written = True
     return result
 
 
-def discard_staging(store: TableStore, result: RunResult) -> None:
-    """Remove the staged group frames of a finished run."""
-    for path in result.staging:
-        remove_own_path(store.spark, path)
-
-
 def backfill(
     spark: SparkSession,
     store: TableStore,

@@ -1,42 +1,37 @@
 """The upsell use case: its segments, destinations and exports.
 
-Segments are SQL text over the entities' latest snapshots, published as
-``features_customer_latest`` and ``features_account_latest``.
+Segments are ids whose features in the latest snapshots reach a least value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators.segments import sql_segment
+from tidemark.operators.segments import filter_segment
 from tidemark.plans.exports import Destination, ExportSpec
 
 USE_CASE = "upsell_uc"
 
-# Segment definitions: customers with recent loan or mortgage page visits,
-# and customers with recent investment visits holding an account with at
-# least 150,000 incoming over 90 days (one row per qualifying account).
-SEGMENT_SQL = {
-    "customer_loan_interest": """
-        SELECT customer_id
-        FROM features_customer_latest
-        WHERE pujcky_web_visits_count_in_last_30d > 0
-    """,
-    "customer_mortgage_interest": """
-        SELECT customer_id
-        FROM features_customer_latest
-        WHERE hypoteky_web_visits_count_in_last_30d > 0
-    """,
-    "customer_account_investment_interest": """
-        SELECT c.customer_id, a.account_id
-        FROM features_customer_latest AS c
-        INNER JOIN features_account_latest AS a ON c.customer_id = a.customer_id
-        WHERE c.investice_web_visits_count_in_last_30d > 0
-          AND a.incoming_transactions_sum_amount_in_last_90d >= 150000
-    """,
+# Least value that a snapshot's feature must have for its id to be a member.
+LEAST_VISITS = {
+    "customer_loan_interest": ("pujcky_web_visits_count_in_last_30d", 1),
+    "customer_mortgage_interest": ("hypoteky_web_visits_count_in_last_30d", 1),
 }
+INVESTMENT_SEGMENT = "customer_account_investment_interest"
+INVESTMENT_VISITS = ("investice_web_visits_count_in_last_30d", 1)
+INVESTMENT_INCOMING = ("incoming_transactions_sum_amount_in_last_90d", 150_000)
+
+
+def _at_least(snapshot: DataFrame, rule: tuple[str, float], ids: list[str]) -> DataFrame:
+    return filter_segment(snapshot, F.col(rule[0]) >= rule[1], ids)
+
+
+def investment_interest(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts with enough incoming money whose owner looked at investments."""
+    visitors = _at_least(customers, INVESTMENT_VISITS, ["customer_id"])
+    return _at_least(accounts, INVESTMENT_INCOMING, ["customer_id", "account_id"]).join(visitors, "customer_id")
+
 
 # Where exports go and which entity attributes they carry.
 DESTINATIONS = {
@@ -80,15 +75,15 @@ EXPORTS = {
 def evaluate_segments(
     spark: SparkSession, customer_latest: DataFrame, account_latest: DataFrame, keys=None
 ) -> dict[str, DataFrame]:
-    """Evaluate segment SQL against the two snapshots."""
-    views = {"features_customer_latest": customer_latest, "features_account_latest": account_latest}
-    keys = keys or list(SEGMENT_SQL)
-    return {k: sql_segment(spark, SEGMENT_SQL[k], views) for k in keys}
+    """Members of the use case's segments, all or those of ``keys``, from the two snapshots."""
 
+    def members(key: str) -> DataFrame:
+        if key == INVESTMENT_SEGMENT:
+            return investment_interest(customer_latest, account_latest)
+        return _at_least(customer_latest, LEAST_VISITS[key], ["customer_id"])
 
-def with_destination(spec: ExportSpec, destination: str) -> ExportSpec:
-    return ExportSpec(spec.use_case, spec.name, destination, spec.segments)
+    return {key: members(key) for key in keys or [*LEAST_VISITS, INVESTMENT_SEGMENT]}
 
 
-def segment_frames(segments: Mapping[str, DataFrame], spec: ExportSpec) -> dict[str, DataFrame]:
-    return {k: segments[k] for k, _ in spec.segments}
+def with_destination(spec: ExportSpec, destination: str) -> ExportSpec:
+    return ExportSpec(spec.use_case, spec.name, destination, spec.segments)

@@ -11,11 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dataset with the schema stored in its files."""
-    return spark.read.parquet(path)
+from pyspark.sql import types as T
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -37,6 +33,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_rows_stored(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds a Parquet file; a stopped first write leaves none."""
+    hpath, fs = _jvm_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        found = str(files.next().getPath())
+        if found.endswith(".parquet") and "/_temporary/" not in found and "/.spark-staging" not in found:
+            return True
+    return False
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents on the cluster file system."""
     hpath, fs = _jvm_path(spark, path)
@@ -70,6 +79,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def has_rows(self, name: str) -> bool:
+        return has_rows_stored(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -106,21 +118,47 @@ class TableStore:
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions that ``df`` holds rows for.
 
-        ``df`` may be derived from the table itself: it is first written to a
-        staging folder beside the table, which cuts the lineage, and the
-        touched partitions are then overwritten from there.
+        ``df`` may be derived from the table itself: it is first written in
+        full to a folder beside the table.  If the run stops while partitions
+        are being replaced, :meth:`finish_replacing` completes it from there.
         """
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        # The declared schema keeps partition values typed as written, even
-        # when a partition holds only NULLs.
-        staged = self.spark.read.schema(df.schema).parquet(staging)
+        waiting = f"{self._waiting(name)}/{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(waiting)
+        self._replace_from(waiting, df.schema, name, partition_by)
+        remove_own_path(self.spark, waiting)
+        return self.read(name)
+
+    def finish_replacing(self, name: str, partition_by: list[str]) -> int:
+        """Complete replacements that earlier runs wrote in full but did not finish.
+
+        Their folders stay, marked as done; returns how many there were.
+        """
+        folder, fs = _jvm_path(self.spark, self._waiting(name))
+        found = 0
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            path = str(status.getPath())
+            if path_exists(self.spark, f"{path}/_SUCCESS") and not path_exists(self.spark, f"{path}/_DONE"):
+                if has_rows_stored(self.spark, path):
+                    self._replace_from(path, self._text_partitions(path, partition_by), name, partition_by)
+                make_dirs(self.spark, f"{path}/_DONE")
+                found += 1
+        return found
+
+    def _waiting(self, name: str) -> str:
+        return f"{self.root}/_waiting/{name}"
+
+    def _text_partitions(self, path: str, partition_by: list[str]) -> T.StructType:
+        """The stored schema with partition columns as the text they were written as."""
+        stored = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        return T.StructType([T.StructField(f.name, T.StringType() if f.name in partition_by else f.dataType) for f in stored])
+
+    def _replace_from(self, path: str, schema: T.StructType, name: str, partition_by: list[str]) -> None:
         self.create_namespace(name)
         (
-            staged.write.mode("overwrite")
+            self.spark.read.schema(schema)
+            .parquet(path)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-        remove_own_path(self.spark, staging)
-        return self.read(name)

@@ -1,2 +1 @@
-"""Structured Streaming jobs over the live visit stream, and an exact batch
-replay of the same semantics over an archive of commits."""
+"""Structured Streaming jobs over the live visit stream."""

@@ -36,15 +36,25 @@ SCORE_THRESHOLD = 0.8
 
 
 def visit_stream(
-    spark: SparkSession, path: str, schema: T.StructType = VISIT_SCHEMA, start: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = VISIT_SCHEMA,
+    start: datetime | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a landing folder, one landed file per micro-batch.
+    """Follow a landing folder.
+
+    A micro-batch takes all files that have landed, or at most
+    ``files_per_batch``; 1 replays an archive commit by commit.
 
     With ``start``, files landed at or before that moment are never read,
     also after a restart, because the filter is part of the query and the
     moment is a fixed argument, not the time the query was started.
     """
-    df = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    df = reader.parquet(path)
     if start is not None:
         df = df.where(F.col("_metadata.file_modification_time") > F.lit(start))
     return df.select(*schema.fieldNames())
@@ -67,7 +77,9 @@ def first_visit_per_window(
     labelled = visits.select(id_col, time_col, "url", F.window(time_col, window).alias("window"))
     watermarked = labelled.withWatermark(time_col, lateness)
     if keep is not None:
-        watermarked = watermarked.where(keep)
+        # Reading the event time keeps the filter above the watermark, which
+        # would otherwise follow only the visits that pass.
+        watermarked = watermarked.where(F.when(keep, F.col(time_col)).isNotNull())
     kept = watermarked.dropDuplicatesWithinWatermark([id_col, "window"])
     return kept.select(
         id_col,
@@ -94,6 +106,13 @@ def score_and_filter(
     return scored.where(F.col("url").contains(keyword) & (F.col(SCORE_COLUMN) >= F.lit(threshold)))
 
 
+# With one stateful operator the watermark needs no extra batch to take hold,
+# and batches without data would only clean up state.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 ALERT_COLUMNS = ["customer_id", "visit_timestamp", "url", "window_start", "window_end", SCORE_COLUMN]
 
 
@@ -116,10 +135,19 @@ def start_sink(
     """Append the stream to Parquet files, with progress kept in ``checkpoint``.
 
     The file sink commits each micro-batch exactly once, so a restart from
-    the checkpoint neither loses nor repeats rows.
+    the checkpoint neither loses nor repeats rows.  A visit is late by the
+    newest visit of all earlier batches, the one just before included.
     """
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(sink_path)
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key) for key in STREAM_SETTINGS}
+    try:  # a query keeps the settings that it starts with
+        for key, value in STREAM_SETTINGS.items():
+            conf.set(key, value)
+        return writer.start(sink_path)
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
