@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 # Encodings of short frequent chunks are kept up to this many per Python worker.
-KEPT_CHUNKS, KEPT_LENGTH = 500_000, 48
+KEPT_CHUNKS, KEPT_LENGTH = 250_000, 15
 
 
 class PieceEncoder:
