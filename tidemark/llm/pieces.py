@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import eq
 
 import ahocorasick
 import numpy as np
@@ -48,7 +49,13 @@ class PieceEncoder:
         self.begin, self.end = (np.array([i], "<i4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         self.score = {p.piece: p.score for p in spec.pieces if p.type == NORMAL}
         self.bytes_of = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == BYTE}
-        self.piece = {i: p.piece for i, p in enumerate(spec.pieces) if p.type == NORMAL and self.merge(p.piece) == [p.piece]}
+        self.piece: dict[int, str] = {}
+        self.steps: dict[int, list[tuple[float, str, str]]] = {}
+        for i, p in enumerate(spec.pieces):
+            if p.type == NORMAL:
+                parts, steps = self.merge(p.piece)
+                if parts == [p.piece]:
+                    self.piece[i], self.steps[i] = p.piece, steps
         number = {p: i for i, p in self.piece.items()}
         self.shorter = {i: next((number[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in number), -1) for p, i in number.items()}
         self.automaton = ahocorasick.Automaton()
@@ -72,9 +79,13 @@ class PieceEncoder:
             return re.compile(f"[{SPACE}{known}]+|.", re.S)
         return re.compile(f"{SPACE}*[{known}]+|{SPACE}+|.", re.S)
 
-    def merge(self, text: str) -> list[str]:
-        """Byte-pair merging of a short text: best score first, then leftmost."""
-        parts = list(text)
+    def merge(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
+        """Byte-pair merging of a short text: best score first, then leftmost.
+
+        Returns the parts that are left, and for each merge its score and the
+        first and last part after it.
+        """
+        parts, steps = list(text), []
         while len(parts) > 1:
             joined = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(joined)
@@ -82,13 +93,36 @@ class PieceEncoder:
                 break
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            steps.append((best, parts[0], parts[-1]))
+        return parts, steps
+
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two pieces gives both again.
+
+        The merges inside each are known, and those of one don't touch the
+        other.  They are gone through again, best first; the pieces fall apart
+        only if a merge across their border comes before what is left of both.
+        """
+        score, none = self.score.get, (-np.inf, "", "")
+        ours, theirs = iter(self.steps[left]), iter(self.steps[right])
+        last, first = self.piece[left][-1], self.piece[right][0]
+        a, b = next(ours, none), next(theirs, none)
+        while True:
+            across = score(last + first, -np.inf)
+            if across > a[0] and across >= b[0]:
+                return False
+            if a is none and b is none:
+                return True
+            if a[0] >= b[0]:
+                last, a = a[2], next(ours, none)
+            else:
+                first, b = b[1], next(theirs, none)
 
     def beside(self, left: int, right: int) -> int:
         """The longest of a piece and its shorter beginnings that can stand
         right of another piece in a merged text, -1 if none can."""
-        pair, before = (left, right), self.piece[left]
-        while right >= 0 and self.merge(before + self.piece[right]) != [before, self.piece[right]]:
+        pair = (left, right)
+        while right >= 0 and not self.compatible(left, right):
             right = self.shorter[right]
         if len(self.fitting) < KEPT_CHUNKS:
             self.fitting[pair] = right
@@ -98,10 +132,13 @@ class PieceEncoder:
         """Piece ids of a chunk, all of whose characters are pieces."""
         fitting, size, longest = self.fitting.get, self.size, self.automaton.iter_long
         found = [i for _, i in longest(text)]
-        if list(map(fitting, zip(found, found[1:]))) == found[1:]:
+        fits = list(map(fitting, zip(found, found[1:])))
+        if fits == found[1:]:
             return found  # the longest pieces fit together all along
+        kept = 1 + list(map(eq, fits, found[1:])).index(False)
         failed = bytearray(len(text) // 8 + 1)  # a bit for each place
-        at, token, found = 0, found[0], []
+        token, found = found[kept], found[:kept]
+        at = sum(map(size.__getitem__, found))
         while True:
             if found and token >= 0:
                 fits = fitting((found[-1], token))
