@@ -177,6 +177,11 @@ class PieceEncoder:
         return b"".join([self.begin, *[known(c) or chunk(c) for c in self.chunks.findall(marked)], self.end])
 
 
+@lru_cache(maxsize=2)
+def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
@@ -204,9 +209,11 @@ def encode(text: Column | str, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encode_one = encoder(model).encode
-        packed = [encode_one(t) for t in texts.to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        packed, offsets = bytearray(), [0]  # one buffer for the batch, whose ids outweigh its texts
+        for text in texts:
+            packed += encode_one(text.as_py())
+            offsets.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, "<i4")))
 
     # So marked, Spark keeps the ids it has instead of encoding again for each
     # expression that reads them; the ids of a text are always the same.
@@ -225,7 +232,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: pa.Array) -> pa.Array:
-        library = encoder(model).library
+        library = processor(model)
         return pa.array([None if row is None else library.decode(row.tolist()) for row in rows_of(batches)], pa.string())
 
     return text(ids)
