@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tidemark.jobs import features, history, ingest, segments
+from tidemark.jobs import exports, features, history, ingest, segments
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -34,6 +34,8 @@ CASES = [
     (segments.segment_display_names, segments.SEGMENT_DISPLAY_NAMES_SQL),
     (segments.investment_audience_by_currency, segments.INVESTMENT_AUDIENCE_BY_CURRENCY_SQL),
     (segments.segment_overlap, segments.SEGMENT_OVERLAP_SQL),
+    (segments.segment_target_conversion, segments.SEGMENT_TARGET_CONVERSION_SQL),
+    (exports.segment_churn_between_runs, exports.SEGMENT_CHURN_BETWEEN_RUNS_SQL),
     (segments.mortgage_interest_batch_score, segments.MORTGAGE_INTEREST_BATCH_SCORE_SQL),
 ]
 

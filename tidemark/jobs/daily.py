@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, backfill_dates, open_job
 from tidemark.jobs.exports import INVESTMENT_ENTRY, LOAN_ENTRY, run_entry
 from tidemark.jobs.ingest import RAW_TABLES, ingest_table
+from tidemark.models.scoring import SCORE_COLUMN, TrainedInterestScorer
 from tidemark.models.training import fit_interest_model, holdout_split, score_holdout
-from tidemark.operators.assemble import fill_defaults
+from tidemark.operators.assemble import assemble, fill_defaults
 from tidemark.operators.spine import NO_TARGET, target_spine
-from tidemark.plans.customer_features import ACCOUNT, CUSTOMER, CUSTOMER_GROUPS, PRODUCTS, TRANSACTION_WINDOWS, VISIT_WINDOWS
-from tidemark.plans.feature_runs import backfill, materialize
+from tidemark.plans.customer_features import (
+    ACCOUNT,
+    CUSTOMER,
+    CUSTOMER_GROUPS,
+    PRODUCTS,
+    TRANSACTION_WINDOWS,
+    TRANSACTIONS_GROUP,
+    VISIT_WINDOWS,
+    WEB_VISITS_GROUP,
+)
+from tidemark.plans.feature_runs import backfill, compute_groups, materialize
 from tidemark.plans.specs import RunParams
 from tidemark.plans.training import FeatureLookup, training_set
+from tidemark.session import checkpointed
 
 
 def daily_end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +97,27 @@ def mortgage_interest_model_training(spark: SparkSession, folder: str) -> DataFr
         score_holdout(model, test, keep).withColumn("split", F.lit("test")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def trained_model_customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the interest model, save it, and score every customer with the loaded model.
+
+    Positives have the features of their labelled moments; negatives are the
+    daily run's rows of customers who never had the label.
+    """
+    inputs, store = open_job(spark, folder, "trained-scores")
+    groups = (WEB_VISITS_GROUP, TRANSACTIONS_GROUP)
+    zeros = {f: 0 for f in MODEL_FEATURES}
+
+    def features(spine: DataFrame, params: RunParams) -> DataFrame:
+        frames = compute_groups(inputs, spine, params, groups)
+        return fill_defaults(assemble([frames[g.name] for g in groups], ["customer_id", "timestamp"]), zeros)
+
+    labelled = target_spine(inputs["bank_customers"], inputs["target_store"], MORTGAGE_TARGET)
+    positives = features(labelled.where("timestamp is not null"), RunParams(MORTGAGE_TARGET))
+    customers = checkpointed(features(target_spine(inputs["bank_customers"], None, NO_TARGET, RUN_AS_OF), RunParams(NO_TARGET, RUN_AS_OF)))
+    negatives = customers.join(labelled.select("customer_id"), "customer_id", "left_anti")
+    rows = positives.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0)))
+    path = f"{store.root}/models/mortgage_interest"
+    fit_interest_model(checkpointed(rows), MODEL_FEATURES).write().overwrite().save(path)
+    return TrainedInterestScorer.load(path).transform(customers).select("customer_id", SCORE_COLUMN)

@@ -4,12 +4,15 @@ the segment store, the export log and a user-written exporter."""
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import open_job
+from tidemark.jobs.common import RUN_AS_OF, open_job
 from tidemark.jobs.segments import customer_snapshot
+from tidemark.operators.segments import membership_changes
+from tidemark.plans.customer_features import CUSTOMER
 from tidemark.plans.exports import (
     Destination,
     EntitySnapshot,
@@ -82,7 +85,7 @@ def export_readback(spark: SparkSession, folder: str) -> DataFrame:
 
 def _three_runs(spark: SparkSession, folder: str, name: str) -> TableStore:
     inputs, store = open_job(spark, folder, name)
-    snapshot = customer_snapshot(inputs)
+    snapshot = store.overwrite(customer_snapshot(inputs), CUSTOMER.latest_table)
     for entry, run_id in ((INVESTMENT_ENTRY, "r1"), (LOAN_ENTRY, "r2"), (INVESTMENT_ENTRY, "r3")):
         run_entry(spark, inputs, store, entry, run_id, snapshot=snapshot)
     return store
@@ -101,6 +104,16 @@ def export_run_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_churn_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who entered or left each export's segments within the last week's two stored runs."""
+    inputs, store = open_job(spark, folder, "segment-churn")
+    for run_id, day in (("r1", RUN_AS_OF - timedelta(days=7)), ("r2", RUN_AS_OF)):
+        snapshot = store.overwrite(customer_snapshot(inputs, as_of=day), CUSTOMER.latest_table)
+        for entry in (INVESTMENT_ENTRY, LOAN_ENTRY):
+            run_entry(spark, inputs, store, entry, run_id, snapshot=snapshot)
+    return membership_changes(read_segment_store(store), "r1", "r2")
+
+
 def audience_payload_sfmc(spark: SparkSession, folder: str) -> DataFrame:
     """The investment export as a marketing-cloud payload keyed by subscriber."""
     inputs, store = open_job(spark, folder, "payload-sfmc")
@@ -154,3 +167,30 @@ def custom_exporter(spark: SparkSession, folder: str) -> DataFrame:
         export_context(spark, store), HIGH_INCOMING, {JSONL_DESTINATION.name: JSONL_DESTINATION}, segments, snapshots
     )
     return run.delivered
+
+
+# --- DuckDB statement of the weekly changes of membership --------------------
+
+def _churn_sql() -> str:
+    from tidemark.jobs.history import _THREE_DAYS, _dense_at
+
+    return f"""
+WITH h AS (SELECT * FROM ({_dense_at(_THREE_DAYS)}) WHERE "timestamp" >= TIMESTAMPTZ '2020-12-05 00:00:00+00'),
+m AS (
+  SELECT DISTINCT "timestamp" AS ts, 'upsell_uc_loan_interest' AS export_name, 'customer_loan_interest' AS segment, customer_id
+  FROM h WHERE pujcky_web_visits_count_in_last_30d > 0
+  UNION ALL
+  SELECT DISTINCT "timestamp", 'upsell_uc_loan_interest', 'customer_mortgage_interest', customer_id
+  FROM h WHERE hypoteky_web_visits_count_in_last_30d > 0
+  UNION ALL
+  SELECT DISTINCT h."timestamp", 'upsell_uc_investment_interest', 'customer_account_investment_interest', h.customer_id
+  FROM h JOIN account_features a ON a.customer_id = h.customer_id
+  WHERE investice_web_visits_count_in_last_30d > 0 AND a.incoming_transactions_sum_amount_in_last_90d >= 150000
+)
+SELECT export_name, segment, customer_id,
+  CASE WHEN max(ts) = TIMESTAMPTZ '2020-12-12 00:00:00+00' THEN 'entered' ELSE 'left' END AS change
+FROM m GROUP BY export_name, segment, customer_id HAVING count(*) = 1
+"""
+
+
+SEGMENT_CHURN_BETWEEN_RUNS_SQL = _churn_sql()

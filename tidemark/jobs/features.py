@@ -7,14 +7,16 @@ over the raw tables registered under their own names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.windows import register_window_functions
-from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, open_job
+from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, backfill_dates, open_job
 from tidemark.operators.assemble import attribute_features, fill_defaults
-from tidemark.operators.quality import run_checks
-from tidemark.operators.spine import NO_TARGET, target_spine
+from tidemark.operators.quality import drift_report, run_checks
+from tidemark.operators.spine import NO_TARGET, dated_spine, target_spine
 from tidemark.operators.windowed import (
     count_windowed,
     max_windowed,
@@ -23,6 +25,8 @@ from tidemark.operators.windowed import (
     windowed_agg,
 )
 from tidemark.plans.customer_features import (
+    CUSTOMER,
+    CUSTOMER_GROUPS,
     EMAIL_GROUP,
     PRODUCTS,
     TRANSACTION_WINDOWS,
@@ -450,3 +454,20 @@ FROM spine s
 LEFT JOIN v ON v.customer_id = s.customer_id AND v.ts = s.ts
 LEFT JOIN t ON t.customer_id = s.customer_id AND t.ts = s.ts
 """
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing share and mean of every customer feature on each day of a month, before anything is stored."""
+    inputs, _ = open_job(spark, folder)
+    dates = backfill_dates()
+    spine = dated_spine(inputs["bank_customers"], dates)
+    params = RunParams("drift", midnight_times=True, as_of_times=tuple(dates))
+    reports = [drift_report(g.compute(inputs, spine, params), g.feature_names()) for g in CUSTOMER_GROUPS]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def feature_run_selected_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run of the visit counts alone; returns the customers' stored snapshot."""
+    inputs, store = open_job(spark, folder, "selected-groups")
+    materialize(spark, store, inputs, DAILY, (WEB_VISITS_GROUP,), raise_on_failure=True)
+    return store.read(CUSTOMER.latest_table).select("customer_id", "timestamp", *WEB_VISITS_GROUP.feature_names())

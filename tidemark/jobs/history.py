@@ -18,19 +18,23 @@ from tidemark.plans.customer_features import (
     TRANSACTIONS_GROUP,
     VISIT_WINDOWS,
     WEB_VISITS_GROUP,
+    web_visits_group,
 )
 from tidemark.plans.feature_runs import (
     backfill,
     compute_groups,
+    feature_metadata,
     read_feature_table,
     refresh_latest,
     run_spine,
     store_groups,
+    upsert_metadata,
 )
 from tidemark.plans.specs import RunParams
 from tidemark.plans.training import FeatureLookup, training_set
 from tidemark.sources.tables import TableStore
 
+CARDS = "karty"  # keyword of card pages (Czech)
 PRODUCT_GROUPS = (WEB_VISITS_GROUP, TRANSACTIONS_GROUP)
 _VISITS = [f"{p}_web_visits_count_in_last_{w}" for w in VISIT_WINDOWS for p in PRODUCTS]
 _SUMS = [f"transactions_sum_amount_in_last_{w}" for w in TRANSACTION_WINDOWS]
@@ -81,6 +85,23 @@ def feature_history_partial_rerun(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def feature_history_added_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-page visits join the visit counts after two stored runs; older dates have NULL for them."""
+    inputs, store = open_job(spark, folder, "history-added-feature")
+    for day in (_utc(2020, 11, 28), _utc(2020, 12, 5)):
+        run_and_store(store, inputs, day)
+    groups = (web_visits_group((*PRODUCTS, CARDS)), TRANSACTIONS_GROUP)
+    for day in (RUN_AS_OF, _utc(2020, 12, 5)):
+        run_and_store(store, inputs, day, groups)
+    history = read_feature_table(store, CUSTOMER, "product_features", groups)
+    upsert_metadata(store, CUSTOMER, feature_metadata(spark, {"product_features": history}, groups))
+    refresh_latest(store, CUSTOMER, groups)
+    cards = [f"{CARDS}_web_visits_count_in_last_{w}" for w in VISIT_WINDOWS]
+    return history.select(
+        "customer_id", "timestamp", *cards, "hypoteky_web_visits_count_in_last_30d", "transactions_sum_amount_in_last_30d"
+    )
+
+
 def _backfilled(spark: SparkSession, folder: str, name: str):
     inputs, store = open_job(spark, folder, name)
     backfill(spark, store, inputs, backfill_dates(), CUSTOMER_GROUPS)

@@ -9,20 +9,24 @@ from tidemark.jobs.common import RUN_AS_OF, backfill_dates, open_job
 from tidemark.models.scoring import SCORE_COLUMN, UniformInterestScorer
 from tidemark.operators.assemble import fill_defaults
 from tidemark.operators.history import latest_snapshot
-from tidemark.operators.segments import attach_display_names, enrich, segment_sizes, sql_segment, stack_segments
+from tidemark.operators.segments import (
+    attach_display_names,
+    enrich,
+    segment_sizes,
+    sql_segment,
+    stack_segments,
+    target_conversion,
+)
 from tidemark.operators.spine import NO_TARGET, target_spine
 from tidemark.plans.customer_features import ACCOUNT, CUSTOMER, CUSTOMER_GROUPS, EMAIL_GROUP
 from tidemark.plans.feature_runs import backfill, compute_groups, read_feature_table
 from tidemark.plans.specs import RunParams
-from tidemark.plans.upsell import EXPORTS, evaluate_segments
+from tidemark.plans.upsell import EXPORTS, LEAST_VISITS, evaluate_segments
 
-DAILY = RunParams(NO_TARGET, RUN_AS_OF)
-
-
-def customer_snapshot(inputs, groups=CUSTOMER_GROUPS) -> DataFrame:
-    """The customer snapshot as the daily run leaves it: its groups' newest rows."""
-    spine = target_spine(inputs["bank_customers"], None, NO_TARGET, RUN_AS_OF)
-    frames = compute_groups(inputs, spine, DAILY, groups)
+def customer_snapshot(inputs, groups=CUSTOMER_GROUPS, as_of=RUN_AS_OF) -> DataFrame:
+    """The customer snapshot as a daily run leaves it: its groups' newest rows."""
+    spine = target_spine(inputs["bank_customers"], None, NO_TARGET, as_of)
+    frames = compute_groups(inputs, spine, RunParams(NO_TARGET, as_of), groups)
     filled = [fill_defaults(frames[g.name], g.defaults()) for g in groups]
     return latest_snapshot(filled, CUSTOMER.id_column)
 
@@ -155,6 +159,15 @@ def segment_size_by_asof_date(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_target_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who reach each target within 14 days: segment members against all others, per backfilled day."""
+    inputs, store = open_job(spark, folder, "segment-conversion")
+    backfill(spark, store, inputs, backfill_dates(), CUSTOMER_GROUPS)
+    history = read_feature_table(store, CUSTOMER, "product_features")
+    members = {key: F.col(feature) >= least for key, (feature, least) in LEAST_VISITS.items()}
+    return target_conversion(history, inputs["target_store"], members, backfill_dates(), within_days=14)
+
+
 # An analyst's segment: customers with an e-mail on file who hold a CZK
 # account (any letter case) with at least 100,000 incoming over 90 days.
 ANALYST_SEGMENT_SQL = """
@@ -258,3 +271,29 @@ FROM h GROUP BY "timestamp"
 
 
 SEGMENT_SIZE_BY_ASOF_DATE_SQL = _by_date_sql()
+
+
+def _conversion_sql() -> str:
+    from tidemark.jobs.history import _MONTH, _dense_at
+
+    return f"""
+WITH h AS ({_dense_at(_MONTH)}),
+s AS (
+  SELECT customer_id, "timestamp", 'customer_loan_interest' AS segment, pujcky_web_visits_count_in_last_30d > 0 AS member FROM h
+  UNION ALL
+  SELECT customer_id, "timestamp", 'customer_mortgage_interest', hypoteky_web_visits_count_in_last_30d > 0 FROM h
+),
+r AS (
+  SELECT s.*, k.target, EXISTS (
+    SELECT 1 FROM target_store t WHERE t.customer_id = s.customer_id AND t.target = k.target
+      AND t."timestamp" > s."timestamp" AND t."timestamp" <= s."timestamp" + INTERVAL 14 DAY) AS reached
+  FROM s CROSS JOIN (SELECT DISTINCT target FROM target_store) k
+)
+SELECT "timestamp", segment, target,
+  count(*) FILTER (WHERE member) AS members, count(*) FILTER (WHERE member AND reached) AS members_reached,
+  count(*) FILTER (WHERE NOT member) AS others, count(*) FILTER (WHERE NOT member AND reached) AS others_reached
+FROM r GROUP BY "timestamp", segment, target
+"""
+
+
+SEGMENT_TARGET_CONVERSION_SQL = _conversion_sql()

@@ -8,7 +8,8 @@ in batch and in streams alike.
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tidemark.functions.scoring import hash_uniform
@@ -27,3 +28,21 @@ class UniformInterestScorer(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.output_col, hash_uniform(self.id_col, self.seed))
+
+
+class TrainedInterestScorer(Transformer):
+    """Appends ``SCORE_COLUMN``: the chance that a fitted model gives a row."""
+
+    def __init__(self, model: PipelineModel, output_col: str = SCORE_COLUMN):
+        super().__init__()
+        self.model = model
+        self.output_col = output_col
+
+    @classmethod
+    def load(cls, path: str) -> TrainedInterestScorer:
+        """The scorer for a model saved at ``path``."""
+        return cls(PipelineModel.load(path))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        chance = vector_to_array("probability")[1].alias(self.output_col)
+        return self.model.transform(dataset).select(*dataset.columns, chance)

@@ -8,10 +8,12 @@ A NULL metric never passes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tidemark.functions.text import matches_pattern
 
@@ -92,3 +94,19 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
         ]
     )
     return metrics.select(F.inline(rows))
+
+
+def drift_report(frame: DataFrame, features: Sequence[str], ts_col: str = "timestamp") -> DataFrame:
+    """Per as-of time and feature, the share of missing values and the mean.
+
+    ``frame`` has a row for each spine key, before defaults are filled, so the
+    figures are known before a run is stored.  Text has no mean.
+    """
+    numeric = {f.name for f in frame.schema if isinstance(f.dataType, NumericType)}
+    missing = lambda f: F.lit(100.0) * F.count_if(F.col(f).isNull()) / F.count(F.lit(1))
+    mean = lambda f: F.avg(f) if f in numeric else F.lit(None)
+    figures = [
+        F.struct(F.lit(f).alias("feature"), missing(f).alias("missing_percent"), mean(f).cast("double").alias("mean"))
+        for f in features
+    ]
+    return frame.groupBy(ts_col).agg(F.array(*figures).alias("figures")).select(ts_col, F.inline("figures"))

@@ -9,7 +9,8 @@ shuffled to attach a name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,3 +92,56 @@ def segment_sizes(
     return keys.join(est, "segment", "left").select(
         "segment", F.coalesce(F.col("__n"), F.lit(0)).cast("double").alias("estimated_customers")
     )
+
+
+def membership_changes(stored: DataFrame, before: str, after: str) -> DataFrame:
+    """Customers who are members in only one of two stored export runs.
+
+    ``change`` is ``entered`` for members of ``after`` alone and ``left`` for
+    those of ``before`` alone.  Several rows of a customer are one membership.
+    """
+    runs = stored.where(F.col("run_id").isin(before, after) & F.col("customer_id").isNotNull())
+    seen = runs.groupBy("use_case", "export_name", "segment", "customer_id").agg(
+        F.bool_or(F.col("run_id") == before).alias("was"), F.bool_or(F.col("run_id") == after).alias("now")
+    )
+    change = F.when(F.col("now"), "entered").otherwise("left").alias("change")
+    return seen.where("was != now").select("export_name", "segment", "customer_id", change)
+
+
+def target_conversion(
+    history: DataFrame, targets: DataFrame, members: Mapping[str, Column], dates: Sequence[datetime], within_days: int
+) -> DataFrame:
+    """How many customers reach each target soon after each date, by segment.
+
+    ``history`` has a row per customer and date, and ``members`` a condition on
+    it for each segment.  A target counts once for a customer if it comes later
+    than the date and at most ``within_days`` after it.  The kinds of targets
+    are few, so their list is taken to the driver.
+    """
+    kinds = [r[0] for r in targets.select("target").distinct().collect()]
+    moments = F.array(*[F.lit(d).cast("timestamp") for d in dates])
+    gap = F.expr(f"INTERVAL {within_days * 24} HOURS")
+    soon = F.filter(moments, lambda d: (d < F.col("timestamp")) & (F.col("timestamp") <= d + gap))
+    reached = targets.select("customer_id", "target", F.explode(soon).alias("timestamp"))
+    reached = reached.groupBy("customer_id", "timestamp").agg(F.collect_set("target").alias("reached"))
+
+    flags = F.array(*[F.struct(F.lit(k).alias("segment"), F.coalesce(c, F.lit(False)).alias("member")) for k, c in members.items()])
+    rows = history.select("customer_id", "timestamp", flags.alias("flags")).join(reached, ["customer_id", "timestamp"], "left")
+    each = rows.select("timestamp", F.inline("flags"), "reached")
+    got = [F.coalesce(F.array_contains("reached", k), F.lit(False)) for k in kinds]
+    counts = each.groupBy("timestamp", "segment").agg(
+        F.count_if("member").alias("members"),
+        F.count_if(~F.col("member")).alias("others"),
+        *[F.count_if(F.col("member") & g).alias(f"m{i}") for i, g in enumerate(got)],
+        *[F.count_if(~F.col("member") & g).alias(f"o{i}") for i, g in enumerate(got)],
+    )
+    by_target = F.array(
+        *[
+            F.struct(F.lit(k).alias("target"), F.col(f"m{i}").alias("members_reached"), F.col(f"o{i}").alias("others_reached"))
+            for i, k in enumerate(kinds)
+        ]
+    )
+    if not kinds:
+        by_target = F.array().cast("array<struct<target string, members_reached bigint, others_reached bigint>>")
+    out = counts.select("timestamp", "segment", "members", "others", F.inline(by_target))
+    return out.select("timestamp", "segment", "target", "members", "members_reached", "others", "others_reached")

@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +33,21 @@ VISIT_WINDOWS = ("14d", "30d", "90d")
 TRANSACTION_WINDOWS = ("30d", "60d", "90d")
 
 
-def keyword_counts(window: str) -> list[WindowedColumn]:
+def keyword_counts(window: str, products: Sequence[str] = PRODUCTS) -> list[WindowedColumn]:
     """For each product, how many visited URLs of a window contain its keyword."""
     return [
         sum_windowed(f"{product}_web_visits_count_in_last_{window}", contains_keyword("url", product).cast("int"))
-        for product in PRODUCTS
+        for product in products
     ]
 
 
 def visit_counts(
-    visits: DataFrame, spine: DataFrame, params: RunParams, dense: bool = True, grain: str = "auto"
+    visits: DataFrame,
+    spine: DataFrame,
+    params: RunParams,
+    dense: bool = True,
+    grain: str = "auto",
+    products: Sequence[str] = PRODUCTS,
 ) -> DataFrame:
     """Counts of visits whose lower-cased URL contains each product keyword.
 
@@ -51,7 +58,7 @@ def visit_counts(
         spine,
         time_col="visit_timestamp",
         windows=VISIT_WINDOWS,
-        columns_fn=keyword_counts,
+        columns_fn=partial(keyword_counts, products=products),
         closed="right",
         dense=dense,
         as_of=params.single_time,
@@ -84,8 +91,10 @@ def transaction_sums(
     )
 
 
-def _visits_group(inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams) -> DataFrame:
-    return visit_counts(inputs["web_visits"], spine, params, dense=True, grain=params.grain)
+def _visits_group(
+    inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams, products: Sequence[str] = PRODUCTS
+) -> DataFrame:
+    return visit_counts(inputs["web_visits"], spine, params, dense=True, grain=params.grain, products=products)
 
 
 def _transactions_group(inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams) -> DataFrame:
@@ -113,6 +122,17 @@ WEB_VISITS_GROUP = FeatureGroup(
     placeholders=(("time_window", VISIT_WINDOWS), ("product", PRODUCTS)),
 )
 
+
+
+def web_visits_group(products: Sequence[str]) -> FeatureGroup:
+    """The visit-count group for other products than the usual ones."""
+    return replace(
+        WEB_VISITS_GROUP,
+        compute=partial(_visits_group, products=products),
+        placeholders=(("time_window", VISIT_WINDOWS), ("product", tuple(products))),
+    )
+
+
 TRANSACTIONS_GROUP = FeatureGroup(
     name="transactions_sum_amount",
     entity=CUSTOMER,

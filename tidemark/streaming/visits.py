@@ -125,7 +125,7 @@ def mortgage_alerts(
     """At most one alert per customer and day (streaming or batch input)."""
     keep = F.col("url").contains(MORTGAGE_KEYWORD) if keyword_first else None
     kept = first_visit_per_window(visits, keep=keep)
-    alerts = score_and_filter(join_snapshot(kept, snapshot.select("customer_id")), model)
+    alerts = score_and_filter(join_snapshot(kept, snapshot if model else snapshot.select("customer_id")), model)
     return alerts.select(*ALERT_COLUMNS)
 
 
