@@ -15,8 +15,9 @@ Two physical shapes are used, both plain DataFrame plans:
   a third of all events shrinks to two rows per day before any shuffle,
   and the spine join fans out by calendar days, never by event count.
 * **Exact.**  Spine rows at other times join raw events on the id with the
-  cutoff as a residual condition; adaptive skew-join splitting handles
-  hot ids on the event side.
+  cutoff as a residual condition.  Each id's events are split into a few
+  shares, joined and aggregated apart and then combined, so that one task
+  never gets all events of an id.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _AGGS = ("sum", "count", "min", "max")
 _ASOF = "__asof"
 _BUCKET = "__bucket"
 _DAY_US = 86_400 * 1_000_000
+_SHARE = "__share"
+_SHARES = 16  # parts of each id's events in the exact form; spine keys are repeated as often
 
 
 @dataclass(frozen=True)
@@ -199,7 +202,9 @@ def _cut(time: Column, asof: Column, global_cut, dense: bool, longest: timedelta
 
 
 def _exact(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest):
-    joined = ev.join(keys, id_col, "inner").where(
+    shares = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_SHARES - 1).cast("bigint")))
+    split = ev.withColumn(_SHARE, F.pmod(F.xxhash64(time_col), F.lit(_SHARES).cast("bigint")))
+    joined = split.join(keys.withColumn(_SHARE, shares), [id_col, _SHARE], "inner").where(
         _cut(F.col(time_col), F.col(_ASOF), global_cut, dense, longest, closed)
     )
     aggs = [
@@ -208,7 +213,8 @@ def _exact(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest
         )
         for _, span, wc in specs
     ]
-    return joined.groupBy(id_col, _ASOF).agg(*aggs)
+    partial = joined.groupBy(id_col, _ASOF, _SHARE).agg(*aggs)
+    return partial.groupBy(id_col, _ASOF).agg(*[_combine(wc.agg, F.col(wc.name)).alias(wc.name) for _, _, wc in specs])
 
 
 def _day_buckets(ev, specs, id_col, time_col):
