@@ -130,6 +130,15 @@ def test_hmm_likelihood_is_exact_and_beats_word_counts(spark):
         assert np.isclose(r.base_score, base) and r.n_known == sum(w in counts for w in tokens) and r.train_tokens == n
 
 
+def test_hmm_vocabulary_takes_every_text(spark, monkeypatch):
+    shares, random_model = [], hmm.Model.random
+    monkeypatch.setattr(hmm.Model, "random", staticmethod(lambda states, share: shares.append(share) or random_model(states, share)))
+    texts = [f"Every day own{i} OWN{i}" for i in range(300)]
+    hmm.score(frame(spark, texts), F.lit(False), states=2, sample=20, start_rounds=1, rounds=1)
+    assert len(shares[0]) == 302 + hmm.GROUPS + 1
+    assert np.isclose(shares[0][:2].sum(), 601 / (1500 + 0.5 * len(shares[0])))
+
+
 def test_secrets_are_told_from_other_strings(spark):
     draw = random.Random(9)
     # Made-up keys; none was ever valid.

@@ -174,7 +174,7 @@ def score(
     text: str = "text",
     states: int = 8,
     max_words: int = 60_000,
-    sample: int = 4000,
+    sample: int = 1000,
     start_rounds: int = 15,
     rounds: int = 2,
 ) -> DataFrame:
@@ -184,16 +184,17 @@ def score(
     ``held_out, n_tokens, n_known, train_tokens, base_score`` and ``score``:
     tokens are words and one end, known ones occur in the texts learned from,
     and scores are log10 probabilities, the base one from word counts alone.
-    A null text has only its end.  The vocabulary and the first rounds take
-    about ``sample`` texts; the last ``rounds`` and all counts take every one.
+    A null text has only its end.  The vocabulary, all counts and the last
+    ``rounds`` take every text learned from; only the ``start_rounds`` before
+    them, which give the states their first values, take about ``sample``.
     """
     spark = docs.sparkSession
     docs = docs.withColumns({"held_out": F.coalesce(held_out, F.lit(False)), "_text": F.col(text).cast("binary")})
     learned = docs.where("not held_out").select("_text")
-    few = learned.where(share_below("_text", sample, docs.count()))
+    words = learned.select(F.explode(F.split(F.col("_text").cast("string"), r"[\x20\x09-\x0D]+")).alias("w")).where("w != ''").groupBy("w").count()
     letters = "abcdefghijklmnopqrstuvwxyz"
-    words = F.split(F.translate(F.col("_text").cast("string"), letters.upper(), letters), r"[\x20\x09-\x0D]+")
-    common = few.select(F.explode(words).alias("w")).where("w != ''").groupBy("w").count().orderBy(F.desc("count"), "w").limit(max_words)
+    lower = F.translate("w", letters.upper(), letters).alias("w")
+    common = words.groupBy(lower).agg(F.sum("count").alias("n")).select("w", "n").orderBy(F.desc("n"), "w").limit(max_words)
     symbols = Symbols([r.w.encode() for r in common.collect()])
     words_given = spark.sparkContext.broadcast(symbols)
 
@@ -231,7 +232,7 @@ def score(
     distinct = int((counts[:first] > 0).sum() + groups["words"].sum() + (counts[-1] > 0))
     share = (counts + 0.5) / (counts + 0.5).sum()
     model = Model.random(states, share)
-    started = [np.frombuffer(r.symbols, np.uint16) for r in taught.where(share_below("symbols", sample // 4, docs.count())).select("symbols").collect()]
+    started = [np.frombuffer(r.symbols, np.uint16) for r in taught.where(share_below("symbols", sample, docs.count())).select("symbols").collect()]
     for _ in range(start_rounds):
         model = model.updated(*expected_counts(model, started), share)
     for _ in range(rounds):
