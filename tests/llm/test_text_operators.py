@@ -99,6 +99,15 @@ def test_language_model_of_all_segmentations(spark):
     assert {r.l.lang for r in docs.select(language_id.identify(docs, nothing).alias("l")).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    texts = [f"the day {'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(300)] + ["zut zaz", "zaz zoz", "zoz zut"]
+    docs = frame(spark, texts, lang=["en"] * 300 + ["zz"] * 3)
+    model = language_id.train(docs, [*"▁abcdefghijklmnopqrstuvwxyz"], max_documents=10)
+    assert model.languages == ["en", "zz"]
+    best = docs.where("doc_id >= 300").select(language_id.identify(docs, model).alias("best")).collect()
+    assert {r.best.lang for r in best} == {"zz"}
+
+
 def test_hmm_likelihood_is_exact_and_beats_word_counts(spark):
     draws = np.random.default_rng(1)
     model = hmm.Model.random(3, np.full(5, 0.2))

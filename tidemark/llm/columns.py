@@ -25,11 +25,15 @@ def fold(key: Column | str, folds: int = 5) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds
 
 
-def share_below(key: Column | str, wanted: int, total: int) -> Column:
-    """True for about ``wanted`` of ``total`` rows, the same ones in every run."""
-    if total <= wanted:
-        return F.lit(True)
-    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 32)) < int((1 << 32) * (wanted / total))
+def share_below(key: Column | str, wanted: int, total: int | Column) -> Column:
+    """True for about ``wanted`` of ``total`` rows, the same ones in every run.
+
+    All are taken where there are no more than ``wanted``.
+    """
+    drawn = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 32))
+    if isinstance(total, Column):
+        return drawn < F.lit(float(wanted << 32)) / total
+    return F.lit(True) if total <= wanted else drawn < int((1 << 32) * (wanted / total))
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
