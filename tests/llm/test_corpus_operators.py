@@ -100,3 +100,14 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.nearest(frame.limit(0), F.lit(True)).count() == 0
     few = vector_search.nearest(frame.where("vec_id < 3"), F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.rank for r in few] == [1, 2]
+
+
+def test_isolated_vectors_find_neighbours(spark):
+    draws = np.random.default_rng(3)
+    centers = draws.normal(size=(10, 32))
+    crowd = centers[draws.integers(0, 10, 3600)] + 0.1 * draws.normal(size=(3600, 32))
+    alone = draws.normal(size=(60, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([crowd, alone]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(frame, F.col("vec_id") >= 3600, list_rows=20).groupBy("query_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")).collect()
+    assert len(got) == 60 and all(r.ranks == [1, 2, 3, 4, 5] for r in got)

@@ -4,7 +4,8 @@ Vectors are filed in lists around centroids of even size.  A vector near a
 boundary, almost as close to other centroids as to its own, is filed in their
 lists too.  A small graph over the centroids, held in memory, finds the lists
 near a query; those further away than a set ratio of the nearest one's distance
-are left out.  The ratio is fitted to the wanted recall.
+are left out.  The ratio is fitted to the wanted recall.  Queries that find too few
+vectors there, such as isolated ones, look in more lists, at the end in all.
 
 Only the centroids come from a bounded sample; every vector is filed.  Lists are
 cut into parts of bounded size, and each part meets the queries sent to it in
@@ -95,6 +96,13 @@ class PostingIndex:
         found = self.graph.distances(points, self.search_ratio)
         return found <= self.search_ratio * found.min(axis=1, keepdims=True)
 
+    def closest(self, points: np.ndarray, lists: int) -> np.ndarray:
+        """``[point, list]``: true for so many lists with the closest centroids."""
+        near = np.argsort(-(points @ self.graph.centroids.T), axis=1, kind="stable")[:, :lists]
+        found = np.zeros((len(points), len(self.graph.centroids)), bool)
+        np.put_along_axis(found, near, True, axis=1)
+        return found
+
 
 def fit(sample: np.ndarray, lists: int, recall: float, k: int, file_ratio: float = 1.15, most_copies: int = 4, seed: int = 5) -> PostingIndex:
     """Even clusters of the sample, and the search ratio that reaches ``recall``
@@ -154,12 +162,12 @@ def nearest(
     lists = lists if lists >= FEWEST_LISTS else 1
     index = spark.sparkContext.broadcast(fit(np.vstack(sample).astype(np.float64), lists, recall, k))
 
-    def chosen(which: str) -> Column:
+    def chosen(which: str, *more: int) -> Column:
         @F.arrow_udf("array<int>")
         def lists_of(column: pa.Array) -> pa.Array:
             points, found = unit(matrix(column, size)), []
             for at in range(0, len(points), 2000):
-                found += [np.flatnonzero(row) for row in getattr(index.value, which)(points[at : at + 2000])]
+                found += [np.flatnonzero(row) for row in getattr(index.value, which)(points[at : at + 2000], *more)]
             return pa.array(found, pa.list_(pa.int32()))
 
         return F.explode(lists_of("v")).alias("list")
@@ -167,9 +175,6 @@ def nearest(
     filed = checkpointed(rows.select("id", "v", chosen("filed")))
     parts = filed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     held = filed.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id", "v")
-    asked = rows.where("q").select("id", "v", chosen("searched")).join(parts, "list")
-    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    asked = asked.select(F.col("list").alias("list"), each, F.col("id").alias("query"), F.col("v").alias("point"))
 
     def best(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """The ``k`` best candidates of one part for each query sent there."""
@@ -192,8 +197,26 @@ def nearest(
         query, vec, score = (np.concatenate(c) for c in zip(*made))
         return pa.table({"query_id": query, "vec_id": vec, "score": score})
 
-    pairs = asked.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(best, "query_id long, vec_id long, score double")
-    pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def search(queries: DataFrame, lists: Column) -> DataFrame:
+        asked = queries.select("id", "v", lists).join(parts, "list")
+        each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        asked = asked.select(F.col("list").alias("list"), each, F.col("id").alias("query"), F.col("v").alias("point"))
+        pairs = asked.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(best, "query_id long, vec_id long, score double")
+        pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    short = rows.where("q")
+    found = search(short, chosen("searched"))
+    wide = 1
+    while wide < lists:
+        wide = min(lists, wide * FEWEST_LISTS)
+        found = checkpointed(found)
+        full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        short = checkpointed(short.join(full, "id", "left_anti"))
+        if short.isEmpty():
+            break
+        again = search(short, chosen("closest", wide))
+        found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(found.columns).union(again)
+    return found
