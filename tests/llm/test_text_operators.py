@@ -162,6 +162,19 @@ def test_secrets_are_told_from_other_strings(spark):
     assert secret_scan.scan(docs.limit(0), words).count() == 0
 
 
+def test_secrets_in_all_kinds_of_assignments(spark):
+    draw = random.Random(10)
+    # Made-up keys and passwords; none was ever valid.
+    key = lambda n=40: "".join(draw.choices("0123456789abcdef", k=n))
+    forms = ["API_KEY={}", "run --token={} now", "password=hunter{}", 'AWS_SECRET_ACCESS_KEY="{}"', "token: {}.", "see ?auth={}&page=2", "SECRET_KEY={}\n"]
+    values = [key(), key(), "2", "s3cr3t", f"eyJ0{key(12)}.eyJ1{key(9)}.{key(20)}-_a", "a1b2c3", f"{key(22)}=="]
+    usual = [f'set token = "{key()}" for the run' if i % 2 else f"commit {key()} and extraordinarinesses here" for i in range(120)]
+    docs = frame(spark, [*(f.format(v) for f, v in zip(forms, values)), "author: smith99", *usual])
+    clean = [r.text for r in secret_scan.redact(docs, secret_scan.Dictionary(["extra", "ordinary"])).orderBy("doc_id").collect()]
+    forms[2] = "password={}"
+    assert clean[:8] == [*(f.format("[REDACTED]") for f in forms), "author: smith99"]
+
+
 def test_share_below_bounds_a_sample(spark):
     rows = spark.range(20_000)
     assert 800 < rows.where(share_below("id", 1000, 20_000)).count() < 1200

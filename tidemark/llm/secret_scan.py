@@ -1,7 +1,8 @@
 """Secret scanning with a random forest that removes false positives.
 
 A pattern first finds candidates: long runs of letters, digits and the signs of
-encoded keys.  Most are harmless: long words, numbers, checksums, placeholders.
+encoded keys, and values of any length given to a credential's name.  Runs joined
+by dots are one candidate.  Most are harmless: long words, numbers, checksums, placeholders.
 Each candidate is described by its length, how its characters follow each other,
 how much of it dictionary words cover, and the words beside it and in the path
 of its text.  A forest trained on labelled findings then tells which are secret.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log2
 
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import free_name, share_below
 from tidemark.session import checkpointed
 
-CANDIDATE = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}+(?!\w)")
+# A run may end with "=" as padding; elsewhere "=" parts a name from its value.
+RUN = r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+(?:=++(?![\"']?\w))?+(?!\w)"
+LONG = 16  # characters of a candidate that no credential's name stands before
+CANDIDATE = re.compile(rf"(?:(?<=[=:])\s*[\"']?|(?<![\w+/-])(?=[\w+/.=-]{{{LONG}}}))({RUN})")
 NEAR = 40  # characters before and after a candidate that are looked at
 REDACTED = "[REDACTED]"
 
 # Words that name a credential, stand by harmless opaque strings, or mark samples.
-CREDENTIAL = re.compile(r"token|secret|passw(?:or)?d|passwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth", re.I)
+CREDENTIAL = re.compile(r"token|secret(?!ar)|passw(?:or)?d|passwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth(?!or(?!i[sz]))", re.I)
 HARMLESS = re.compile(r"sha\d*|md5|checksum|digest|commit|uuid|hash|isbn|iban|phone|version", re.I)
 SAMPLE = re.compile(r"example|sample|dummy|placeholder|test|fixture|mock|docs?\b|changeme|xxxx", re.I)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
@@ -67,6 +72,14 @@ class Dictionary:
         return automaton, pairs, firsts
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each candidate."""
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span(1)
+        if end - start >= LONG or NAMED.search(text, max(0, start - NEAR), start):
+            yield start, end
+
+
 def kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
@@ -112,16 +125,16 @@ def findings(docs: DataFrame, dictionary: Dictionary, text: str = "text", path:
         finder, rows = given.value.finder(), []
         for text, where in zip(texts.to_pylist(), paths.to_pylist()):
             row = []
-            for match in CANDIDATE.finditer(text or ""):
-                start, end = match.span()
+            for start, end in candidates(text or ""):
+                value = text[start:end]
                 before, after = text[max(0, start - NEAR) : start], text[end : end + NEAR]
-                mixed = any(map(str.isdigit, match[0])) and any(map(str.isalpha, match[0]))
+                mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
                 row.append(
                     {
                         "start": start,
                         "length": end - start,
                         "named": mixed and bool(NAMED.search(before)),
-                        "features": describe(match[0], before, after, where or "", finder),
+                        "features": describe(value, before, after, where or "", finder),
                     }
                 )
             rows.append(row)
@@ -166,11 +179,14 @@ def scan(docs: DataFrame, dictionary: Dictionary, text: str = "text", path: str
 
     ``labelled`` holds reviewed findings with ``features`` and ``secret``.
     Where there are none yet, the scan's own findings serve, labelled by
-    whether a credential's name is given the value directly.
+    whether a credential's name is given the value directly.  Those so labelled
+    are secret, also where the forest has seen too few of their form.
     """
     rows = checkpointed(findings(docs, dictionary, text, path))
-    model = train(labelled) if labelled is not None else train(rows, "named")
-    return classify(rows, model)
+    if labelled is not None:
+        return classify(rows, train(labelled))
+    told = classify(rows, train(rows, "named"))
+    return told.withColumns({"score": F.when(F.col("named"), 1.0).otherwise(F.col("score")), "secret": F.col("named") | F.col("secret")})
 
 
 def redact(docs: DataFrame, dictionary: Dictionary, text: str = "text", path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
