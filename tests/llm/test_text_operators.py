@@ -82,6 +82,15 @@ def test_toxicity_ignores_identity_terms(spark):
     assert max(score(one_class)) < 0.5
 
 
+def test_rare_toxic_texts_are_learned(spark):
+    texts = [f"the river walks {i} slowly {'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(1500)]
+    labels = [int(i % 50 == 0) for i in range(1500)]
+    labelled = frame(spark, [t + " vilefool" * toxic for t, toxic in zip(texts, labels)], toxic=labels)
+    model = toxicity.train(labelled, max_texts=100)
+    scored = labelled.select("toxic", toxicity.score("text", model).alias("score")).collect()
+    assert all((r.score > 0.5) == bool(r.toxic) for r in scored)
+
+
 def test_language_model_of_all_segmentations(spark):
     lattice = language_id.Lattice(["▁", "a", "b", "ab", "▁a"])
     chance = np.array([[0.2], [0.3], [0.1], [0.25], [0.1], [0.05]])
