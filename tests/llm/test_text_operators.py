@@ -91,6 +91,14 @@ def test_rare_toxic_texts_are_learned(spark):
     assert all((r.score > 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_copies_are_sampled_in_proportion(spark, monkeypatch):
+    clean, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, *more: clean.append((toxic == 0).sum()) or fit(texts, toxic, *more))
+    texts = ["the same text"] * 2000 + [f"river {i}" for i in range(2000)] + ["such a vilefool"] * 20
+    toxicity.train(frame(spark, texts, toxic=[0] * 4000 + [1] * 20), max_texts=400)
+    assert 320 < clean[0] < 480
+
+
 def test_language_model_of_all_segmentations(spark):
     lattice = language_id.Lattice(["▁", "a", "b", "ab", "▁a"])
     chance = np.array([[0.2], [0.3], [0.1], [0.25], [0.1], [0.05]])

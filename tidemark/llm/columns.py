@@ -25,6 +25,14 @@ def fold(key: Column | str, folds: int = 5) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A number from all columns of a row but maps.
+
+    Samples chosen by it take copies of a text in proportion, not all or none.
+    """
+    return F.xxhash64(*[F.col(f"`{f.name}`") for f in df.schema if "map<" not in f.dataType.simpleString()])
+
+
 def share_below(key: Column | str, wanted: int, total: int | Column) -> Column:
     """True for about ``wanted`` of ``total`` rows, the same ones in every run.
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import share_below
+from tidemark.llm.columns import row_hash, share_below
 from tidemark.session import checkpointed
 
 GROUPS = 4096  # of rare words
@@ -232,7 +232,8 @@ def score(
     distinct = int((counts[:first] > 0).sum() + groups["words"].sum() + (counts[-1] > 0))
     share = (counts + 0.5) / (counts + 0.5).sum()
     model = Model.random(states, share)
-    started = [np.frombuffer(r.symbols, np.uint16) for r in taught.where(share_below("symbols", sample, docs.count())).select("symbols").collect()]
+    few = taught.where(share_below(row_hash(taught.drop("_row", "rare")), sample, docs.count()))
+    started = [np.frombuffer(r.symbols, np.uint16) for r in few.select("symbols").collect()]
     for _ in range(start_rounds):
         model = model.updated(*expected_counts(model, started), share)
     for _ in range(rounds):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import share_below
+from tidemark.llm.columns import row_hash, share_below
 
 START = "▁"
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
@@ -102,12 +102,12 @@ def train(docs: DataFrame, pieces: list[str], text: str = "text", lang: str = "l
     """Piece probabilities per language from labelled documents.
 
     The model is fitted on about ``max_documents`` of each language, chosen by a
-    hash of the text, and on all where there are fewer.  So rare languages are
+    hash of the row, and on all where there are fewer.  So rare languages are
     learned too.  Documents without text or label are left out.
     """
-    docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), row_hash(docs).alias("row")).where("text is not null and lang is not null")
     sizes = docs.groupBy("lang").agg(F.count("*").alias("documents"))  # a row for each language
-    sample = docs.join(F.broadcast(sizes), "lang").where(share_below("text", max_documents, F.col("documents")))
+    sample = docs.join(F.broadcast(sizes), "lang").where(share_below("row", max_documents, F.col("documents")))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,32}"), F.lit(0))
     words = sample.select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").count().cache()
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import share_below
+from tidemark.llm.columns import row_hash, share_below
 from tidemark.session import checkpointed
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -132,15 +132,15 @@ def train(
     swap_penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fits the model on about ``max_texts`` labelled texts of each class, chosen
-    by a hash, and on all of a class that has fewer.
+    by a hash of the row, and on all of a class that has fewer.
 
     Features are those most unevenly spread over the classes (chi-squared).
     Rows without text or label are left out.  If a class is missing, the model
     has no features and calls every text clean.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
+    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), row_hash(labelled).alias("row")).where("text is not null and toxic in (0, 1)")
     counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    pick = F.when(F.col("toxic") == 1, share_below("text", max_texts, counts.get(1, 0))).otherwise(share_below("text", max_texts, counts.get(0, 0)))
+    pick = F.when(F.col("toxic") == 1, share_below("row", max_texts, counts.get(1, 0))).otherwise(share_below("row", max_texts, counts.get(0, 0)))
     sample = checkpointed(rows.where(pick))
     total = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
