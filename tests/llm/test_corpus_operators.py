@@ -78,6 +78,21 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mix(frame.limit(0)).count() == 0
 
 
+def test_mix_spreads_equal_rows(spark, monkeypatch):
+    most, settle = 2 * mixing.GROUP_ROWS, mixing.round_fractions
+
+    def bounded(parts, draws):
+        assert len(parts) < most
+        return settle(parts, draws)
+
+    monkeypatch.setattr(mixing, "round_fractions", bounded)
+    large = 2**60 + 1
+    rows = [(None, "a", 5)] * 6000 + [(large + i, "a", 5) for i in range(3000)]
+    got = mixing.mix(spark.createDataFrame(rows, "key long, source string, size long")).collect()
+    assert sorted(r.key or 0 for r in got) == [0] * 6000 + [large + i for i in range(3000)]
+    assert abs(sum(r.copies for r in got) - 1.5 * 9000) <= 1
+
+
 def test_share_out_respects_caps():
     assert mixing.share_out([100, 100], [3, 1], 300, 2) == [200, 100]
     assert np.allclose(mixing.share_out([10, 1000, 1000], [3, 1, 2], 1500, 2), [20, 1480 / 3, 1480 * 2 / 3])

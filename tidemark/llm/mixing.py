@@ -9,7 +9,8 @@ sum, so a source comes out near its target, not only on average.
 Documents are dealt to small groups by a hash and paired there, largest first,
 so that mass moves between documents of like size.  Each group leaves at most
 one fraction; these are grouped and paired again, level by level, until one is
-left for each source.  All draws follow from keys and the seed.
+left for each source.  Equal rows are counted first and dealt in lots, so that
+many of them spread over many groups.  All draws follow from keys and the seed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tidemark.session import checkpointed
 
 GROUP_ROWS = 2048
 FAN_IN = 64
+LOT = 64  # equal rows that are dealt together
 
 
 def word_count(text: Column | str) -> Column:
@@ -82,8 +85,9 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     repeated rows are drawn one by one.  The list of sources must fit the
     driver; no rows are gathered there.
     """
-    rows = checkpointed(rows.select("key", "source", F.col("size").cast("long").alias("size")))
-    sources = rows.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
+    rows = rows.select("key", "source", F.col("size").cast("long").alias("size"))
+    rows = checkpointed(rows.groupBy("key", "source", "size").agg(F.count("*").alias("equal")))
+    sources = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("equal")).alias("n"), F.sum("equal").alias("docs")).collect()
     sources.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r.n for r in sources]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sources))], share * sum(sizes), most)
@@ -99,22 +103,28 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     plan = rows.sparkSession.createDataFrame(plan, "name string, number long, source_size long, target double, `groups` long")
     known = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    level = known.select("*", F.pmod(F.xxhash64("key", F.lit(seed)), "groups").alias("grp"), F.floor(times).alias("whole"), (times - F.floor(times)).alias("part"))
-
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "key"], ascending=[False, True], kind="stable")
-        first = group.iloc[0]
+    known = known.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("equal") - 1) / LOT))))
+    known = known.withColumn("equal", F.least(F.lit(LOT).cast("long"), F.col("equal") - F.col("lot") * LOT))
+    level = known.select("*", F.pmod(F.xxhash64("key", "size", "lot", F.lit(seed)), "groups").alias("grp"), F.floor(times).alias("whole"), (times - F.floor(times)).alias("part"))
+
+    def settle(group: pa.Table) -> pa.Table:
+        """Rounds a group's fractions, with a row for each of its equal rows."""
+        group = group.sort_by([("size", "descending"), ("key", "ascending"), ("lot", "ascending")])
+        group = group.take(np.repeat(np.arange(len(group)), group["equal"].to_numpy()))
+        first = group.slice(0, 1).to_pylist()[0]
         draws = np.random.default_rng([seed, int(first["number"]), int(first["grp"]), int(first["level"])]).random(len(group))
         parts = round_fractions(group["part"].to_numpy(), draws)
         if first["last"]:
             parts = np.where((parts > 0) & (parts < 1), draws < parts, parts)
-        return group.assign(part=parts.astype(float))
+        for name, values in (("part", parts.astype(float)), ("equal", np.ones(len(group), np.int64))):
+            group = group.set_column(group.schema.get_field_index(name), name, pa.array(values))
+        return group
 
     depth = max(1, 1 + math.ceil(math.log(max([1, *(math.ceil(r.docs / GROUP_ROWS) for r in sources)]), FAN_IN)))
     done = None
     for step in range(depth):
         level = level.withColumns({"level": F.lit(step), "last": F.lit(step == depth - 1)})
-        level = checkpointed(level.groupBy("number", "grp").applyInPandas(settle, level.schema))
+        level = checkpointed(level.groupBy("number", "grp").applyInArrow(settle, level.schema))
         whole = (F.col("part") <= 0) | (F.col("part") >= 1)
         settled = level.where(whole)
         done = settled if done is None else done.union(settled)
