@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import hmm, language_id, line_quality, mixing, pieces, secret_scan, sharding, simhash, toxicity, vector_search
+from tidemark.llm import hmm, language_id, line_dedup, line_quality, middle_filling, mixing, pieces, secret_scan, sharding, simhash, toxicity, vector_search
 from tidemark.llm.columns import fold
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -107,3 +107,24 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every opaque string in the documents, with the chance that it is a secret."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
     return secret_scan.scan(docs, dictionary(), path="source").drop("source", "features")
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the lines that three or more share."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back together."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    made = middle_filling.rearrange(docs)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_filling.restore("output", "form"), 256).alias("restored_sha256"),
+    )
