@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from operator import eq
 
 import ahocorasick
@@ -238,14 +239,46 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return text(ids)
 
 
-def packed_sha256(ids: Column | str) -> Column:
-    """SHA-256 in lower-case hex of the ids as little-endian unsigned 32-bit integers."""
+def digests(text: Column | str, model: bytes) -> Column:
+    """``n_tokens, ids_sha256, decoded_sha256`` of each text's ids and of the text decoded from them.
 
-    @F.arrow_udf("binary")
-    def packed(batches: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else row.astype("<u4").tobytes() for row in rows_of(batches)], pa.binary())
+    Ids are hashed as little-endian unsigned 32-bit integers, text as UTF-8; a
+    null text counts as empty.  Both steps run on a text at a time, so a batch
+    never holds more than the texts it came with.
+    """
+
+    @F.arrow_udf("struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string>")
+    def of(texts: pa.Array) -> pa.Array:
+        coder, rows = encoder(model), []
+        for text in texts:
+            ids = coder.encode(text.as_py())
+            decoded = coder.library.decode(np.frombuffer(ids, "<i4").tolist())
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()))
+        columns = list(zip(*rows)) or [()] * 3
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return of(text)
+
+
+def encode_checked(text: Column | str, model: bytes) -> Column:
+    """``ids, exact``: the ids of each text, and whether they decode to it.
+
+    A null text counts as empty.
+    """
+
+    @F.arrow_udf("struct<ids array<int>, exact boolean>")
+    def of(texts: pa.Array) -> pa.Array:
+        coder, packed, offsets, exact = encoder(model), bytearray(), [0], []
+        for text in texts:
+            text = text.as_py() or ""
+            ids = coder.encode(text)
+            packed += ids
+            offsets.append(len(packed) // 4)
+            exact.append(coder.library.decode(np.frombuffer(ids, "<i4").tolist()) == text)
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, "<i4")))
+        return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], names=["ids", "exact"])
 
-    return F.sha2(packed(ids), 256)
+    return of(text)
 
 
 def round_trip(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:

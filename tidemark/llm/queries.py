@@ -28,13 +28,7 @@ def bpe_model() -> bytes:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    coded = pieces.round_trip(docs, bpe_model())
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        pieces.packed_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", pieces.digests("text", bpe_model()).alias("coded")).select("doc_id", "coded.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
