@@ -69,8 +69,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fitted on the labelled ones of ``docs``; repeated labels of a document count once."""
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train(toxicity.labelled_texts(docs.select("doc_id", "text"), labels))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

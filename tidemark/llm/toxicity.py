@@ -122,6 +122,20 @@ def fit(texts: list[list[int]], toxic: np.ndarray, pairs: list[tuple[list[int],
     return weights[:-1], float(weights[-1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", toxic: str = "toxic", max_texts: int = 12_000) -> DataFrame:
+    """``docs`` with their labels, about ``max_texts`` documents of each class.
+
+    They are chosen by their ids, so no text moves but the chosen ones: their
+    list is bounded and goes to every task.  Labels of a document that contradict
+    each other count as toxic; documents without an id have none.
+    """
+    known = labels.where(F.col(toxic).isin(0, 1)).groupBy(key).agg(F.max(toxic).alias(toxic))
+    known = checkpointed(docs.select(key).distinct().join(known, key))
+    counts = {r[toxic]: r["count"] for r in known.groupBy(toxic).count().collect()}
+    pick = F.when(F.col(toxic) == 1, share_below(key, max_texts, counts.get(1, 0))).otherwise(share_below(key, max_texts, counts.get(0, 0)))
+    return docs.join(F.broadcast(known.where(pick)), key)
+
+
 def train(
     labelled: DataFrame,
     text: str = "text",
