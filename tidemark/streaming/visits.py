@@ -13,6 +13,7 @@ to mortgage pages with a high score.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.ml import Transformer
@@ -67,14 +68,16 @@ def first_visit_per_window(
     window: str = "24 hours",
     lateness: str = "24 hours",
     keep: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """First arriving on-time visit per id and tumbling window.
 
     ``keep`` filters visits after the watermark and before the dedup, so a
     matching visit is not hidden by an earlier non-matching one while the
-    watermark still follows every visit.
+    watermark still follows every visit.  ``carry`` names further columns of the
+    kept visit that stay, such as the time it arrived.
     """
-    labelled = visits.select(id_col, time_col, "url", F.window(time_col, window).alias("window"))
+    labelled = visits.select(id_col, time_col, "url", *carry, F.window(time_col, window).alias("window"))
     watermarked = labelled.withWatermark(time_col, lateness)
     if keep is not None:
         # Reading the event time keeps the filter above the watermark, which
@@ -87,6 +90,7 @@ def first_visit_per_window(
         "url",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
+        *carry,
     )
 
 
@@ -106,6 +110,9 @@ def score_and_filter(
     return scored.where(F.col("url").contains(keyword) & (F.col(SCORE_COLUMN) >= F.lit(threshold)))
 
 
+# When a commit reached the landing table, for streams whose rows carry it.
+ARRIVING_VISIT_SCHEMA = T.StructType([*VISIT_SCHEMA, T.StructField("arrived_at", T.TimestampType())])
+
 # With one stateful operator the watermark needs no extra batch to take hold,
 # and batches without data would only clean up state.
 STREAM_SETTINGS = {
@@ -121,12 +128,19 @@ def mortgage_alerts(
     snapshot: DataFrame,
     model: Transformer | None = None,
     keyword_first: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """At most one alert per customer and day (streaming or batch input)."""
     keep = F.col("url").contains(MORTGAGE_KEYWORD) if keyword_first else None
-    kept = first_visit_per_window(visits, keep=keep)
+    kept = first_visit_per_window(visits, keep=keep, carry=carry)
     alerts = score_and_filter(join_snapshot(kept, snapshot if model else snapshot.select("customer_id")), model)
-    return alerts.select(*ALERT_COLUMNS)
+    return alerts.select(*ALERT_COLUMNS, *carry)
+
+
+def with_delay(alerts: DataFrame) -> DataFrame:
+    """Alerts with ``delay_seconds`` from the visit to the commit that brought it."""
+    late_by = F.unix_micros("arrived_at") - F.unix_micros("visit_timestamp")
+    return alerts.withColumn("delay_seconds", late_by / F.lit(1_000_000.0))
 
 
 def start_sink(
@@ -142,12 +156,16 @@ def start_sink(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    conf = stream.sparkSession.conf
-    before = {key: conf.get(key) for key in STREAM_SETTINGS}
-    try:  # a query keeps the settings that it starts with
+    return start_with_settings(stream.sparkSession, lambda: writer.start(sink_path))
+
+
+def start_with_settings(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Starts a query under :data:`STREAM_SETTINGS`, which it then keeps."""
+    before = {key: spark.conf.get(key) for key in STREAM_SETTINGS}
+    try:
         for key, value in STREAM_SETTINGS.items():
-            conf.set(key, value)
-        return writer.start(sink_path)
+            spark.conf.set(key, value)
+        return start()
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            spark.conf.set(key, value)
