@@ -1,14 +1,14 @@
 """Window masks and windowed aggregation: bounds, NULLs, density, grains."""
 
 import random
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.windows import in_time_window, register_window_functions
 from tidemark.functions.text import contains_keyword
-from tidemark.operators.windowed import count_windowed, max_windowed, sum_windowed, windowed_agg
+from tidemark.operators.windowed import count_windowed, distinct_windowed, max_windowed, median_windowed, sum_windowed, windowed_agg
 from tests.helpers import utc
 
 AS_OF = utc(2024, 3, 31)
@@ -176,3 +176,28 @@ def test_known_times_equal_spine_join(spark):
 
     for dense in (False, True):
         assert run(dense, True) == run(dense, False)
+
+
+def test_distinct_counts_and_medians_per_window(spark):
+    draw = random.Random(7)
+    # One customer with many events, one with few, one without any in the windows.
+    events = [(1, utc(2024, 3, 1) + timedelta(hours=i % 700), f"/p{draw.randrange(900)}", float(i * i % 5003)) for i in range(9000)]
+    events += [(2, utc(2024, 3, 30), "/a", -5.0), (2, utc(2024, 3, 30, 1), "/a", 7.0), (2, utc(2024, 3, 30, 2), None, None), (3, utc(2023, 1, 1), "/a", 1.0)]
+    frame = spark.createDataFrame(events, "customer_id bigint, at timestamp, url string, amount double")
+    columns = [(w, make(f"{name}_{w}", F.col(of))) for w in ("7d", "30d") for make, name, of in ((distinct_windowed, "d", "url"), (median_windowed, "m", "amount"))]
+    times = [utc(2024, 3, 20), utc(2024, 3, 31)]
+    spine = spark.createDataFrame([(c, t) for c in (1, 2, 3) for t in times], "customer_id bigint, timestamp timestamp")
+    plans = [{"as_of_times": times}, {"grain": "day"}, {"grain": "exact"}]
+    for plan in plans:
+        rows = windowed_agg(frame, spine, time_col="at", columns=columns, dense=True, **plan).collect()
+        assert len(rows) == 6
+        for r in rows:
+            moment = r.timestamp.replace(tzinfo=timezone.utc)
+            for w, days in (("7d", 7), ("30d", 30)):
+                inside = [e for e in events if e[0] == r.customer_id and moment - timedelta(days=days) < e[1] <= moment]
+                urls, amounts = {e[2] for e in inside} - {None}, [e[3] for e in inside if e[3] is not None]
+                assert abs((r[f"d_{w}"] or 0) - len(urls)) <= 0.1 * len(urls)
+                median = r[f"m_{w}"]
+                assert (median is None) == (not amounts)
+                if amounts:
+                    assert min(sum(a <= median for a in amounts), sum(a >= median for a in amounts)) >= 0.47 * len(amounts)

@@ -32,10 +32,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.windows import in_time_window, parse_window, window_label
 from tidemark.operators.spine import as_utc, is_utc_midnight, spine_keys
 
-_AGGS = ("sum", "count", "min", "max")
+_AGGS = ("sum", "count", "min", "max", "distinct", "median")
 _ASOF = "__asof"
 _BUCKET = "__bucket"
 _DAY_US = 86_400 * 1_000_000
+# Sizes of the sketches behind distinct counts and medians.
+HLL_BITS = 12
+KLL_SIZE = 200
 _SHARE = "__share"
 _SHARES = 16  # parts of each id's events in the exact form; spine keys are repeated as often
 
@@ -69,20 +72,48 @@ def max_windowed(name: str, value: Column) -> WindowedColumn:
     return WindowedColumn(name, value, "max")
 
 
+def distinct_windowed(name: str, value: Column) -> WindowedColumn:
+    """Estimated number of distinct values, usually within 3 % and near exact below 100."""
+    return WindowedColumn(name, value, "distinct")
+
+
+def median_windowed(name: str, value: Column) -> WindowedColumn:
+    """A median whose rank is within 2 % of the middle, exact for up to 200 values."""
+    return WindowedColumn(name, value, "median")
+
+
 ColumnsFn = Callable[[str], Sequence[WindowedColumn]]
 
 
-def _agg(kind: str, col: Column) -> Column:
+def _partial(kind: str, col: Column) -> Column:
+    """What a part of the events tells; parts can be merged."""
+    if kind == "distinct":
+        return F.hll_sketch_agg(col, F.lit(HLL_BITS))
+    if kind == "median":
+        return F.kll_sketch_agg_double(col.cast("double"), F.lit(KLL_SIZE))
     return {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}[kind](col)
 
 
-def _combine(kind: str, col: Column) -> Column:
-    # How per-bucket partial results merge into a window's result.
+def _merged(kind: str, col: Column) -> Column:
+    """The parts of a window as one."""
     if kind == "count":
         return F.coalesce(F.sum(col), F.lit(0).cast("bigint"))
+    if kind == "distinct":
+        return F.hll_union_agg(col)
+    if kind == "median":
+        return F.kll_merge_agg_double(col)
     return {"sum": F.sum, "min": F.min, "max": F.max}[kind](col)
 
 
+def _value(kind: str, col: Column) -> Column:
+    """The result that a merged part stands for."""
+    if kind == "distinct":
+        return F.hll_sketch_estimate(col).cast("double")
+    if kind == "median":
+        return F.when(F.kll_sketch_get_n_double(col) > 0, F.kll_sketch_get_quantile_double(col, F.lit(0.5)))
+    return col
+
+
 def _bucket_time(time_col: str) -> Column:
     us = F.unix_micros(F.col(time_col))
     day = us - F.pmod(us, F.lit(_DAY_US))
@@ -95,8 +126,9 @@ def windowed_agg(
     spine: DataFrame,
     *,
     time_col: str,
-    windows: Sequence[str | int | timedelta],
-    columns_fn: ColumnsFn,
+    windows: Sequence[str | int | timedelta] = (),
+    columns_fn: ColumnsFn | None = None,
+    columns: Sequence[tuple[str | int | timedelta, WindowedColumn]] = (),
     id_col: str = "customer_id",
     ts_col: str = "timestamp",
     closed: str = "right",
@@ -110,6 +142,7 @@ def windowed_agg(
 
     ``columns_fn(window_label)`` returns the :class:`WindowedColumn` list for
     one window; each value is aggregated over the events inside that window.
+    ``columns`` states further ones outright, each with its window.
     ``cutoff="row"`` keeps events at or before each key's own time; a
     timestamp instead keeps events at or before that run time, whatever the
     key's time (groups then exist for NULL times too).  ``as_of`` tells the
@@ -122,9 +155,9 @@ def windowed_agg(
     the times whose windows can hold it and aggregated per (id, time) before
     meeting the spine, so nothing is joined pair by pair.
     """
-    spans = [parse_window(w) for w in windows]
-    labels = [window_label(w) for w in windows]
-    specs = [(label, span, wc) for label, span in zip(labels, spans) for wc in columns_fn(label)]
+    stated = [(w, wc) for w in windows for wc in columns_fn(window_label(w))] + list(columns)
+    specs = [(window_label(w), parse_window(w), wc) for w, wc in stated]
+    spans = [span for _, span, _ in specs]
     whole_days = all(s.seconds == 0 and s.microseconds == 0 for s in spans)
     global_cut = None if cutoff == "row" else as_utc(cutoff)
     longest = max(spans)
@@ -208,13 +241,13 @@ def _exact(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest
         _cut(F.col(time_col), F.col(_ASOF), global_cut, dense, longest, closed)
     )
     aggs = [
-        _agg(wc.agg, F.when(in_time_window(F.col(_ASOF), F.col(time_col), span, closed), wc.value)).alias(
+        _partial(wc.agg, F.when(in_time_window(F.col(_ASOF), F.col(time_col), span, closed), wc.value)).alias(
             wc.name
         )
         for _, span, wc in specs
     ]
     partial = joined.groupBy(id_col, _ASOF, _SHARE).agg(*aggs)
-    return partial.groupBy(id_col, _ASOF).agg(*[_combine(wc.agg, F.col(wc.name)).alias(wc.name) for _, _, wc in specs])
+    return partial.groupBy(id_col, _ASOF).agg(*[_value(wc.agg, _merged(wc.agg, F.col(wc.name))).alias(wc.name) for _, _, wc in specs])
 
 
 def _day_buckets(ev, specs, id_col, time_col):
@@ -225,7 +258,7 @@ def _day_buckets(ev, specs, id_col, time_col):
         if key not in partial_names:
             alias = f"__p{len(partial_names)}"
             partial_names[key] = alias
-            partials.append(_agg(wc.agg, wc.value).alias(alias))
+            partials.append(_partial(wc.agg, wc.value).alias(alias))
     combined = ev.withColumn(_BUCKET, _bucket_time(time_col)).groupBy(id_col, _BUCKET).agg(*partials)
     return combined, partial_names
 
@@ -252,9 +285,9 @@ def _expanded(ev, specs, id_col, time_col, closed, dense, longest, times, bucket
         inside = in_time_window(F.col(_ASOF), F.col(tcol), span, closed)
         if bucketed:
             part = F.col(partial_names[(str(wc.value), wc.agg)])
-            aggs.append(_combine(wc.agg, F.when(inside, part)).alias(wc.name))
+            aggs.append(_value(wc.agg, _merged(wc.agg, F.when(inside, part))).alias(wc.name))
         else:
-            aggs.append(_agg(wc.agg, F.when(inside, wc.value)).alias(wc.name))
+            aggs.append(_value(wc.agg, _partial(wc.agg, F.when(inside, wc.value))).alias(wc.name))
     return exploded.groupBy(id_col, _ASOF).agg(*aggs)
 
 
@@ -267,5 +300,5 @@ def _bucketed(ev, keys, specs, id_col, time_col, closed, dense, global_cut, long
     for _, span, wc in specs:
         part = F.col(partial_names[(str(wc.value), wc.agg)])
         masked = F.when(in_time_window(F.col(_ASOF), F.col(_BUCKET), span, closed), part)
-        aggs.append(_combine(wc.agg, masked).alias(wc.name))
+        aggs.append(_value(wc.agg, _merged(wc.agg, masked)).alias(wc.name))
     return joined.groupBy(id_col, _ASOF).agg(*aggs)

@@ -4,23 +4,25 @@
   window, one count per product keyword (table ``product_features``).
 * ``transactions_sum_amount`` - card amounts per look-back window, both
   window ends excluded (table ``product_features``).
+* ``visit_variety`` and ``payment_size`` - how many different pages a customer visits
+  and a typical card amount, both estimated (table ``customer_profile``).
 * ``customer_email`` - the current e-mail address (table ``simple_features``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import EMAIL_VALID_PATTERN, contains_keyword
 from tidemark.operators.assemble import attribute_features
 from tidemark.operators.quality import AverageFailsBelow, InvalidCount, MissingPercent
 from tidemark.operators.spine import spine_keys
-from tidemark.operators.windowed import WindowedColumn, sum_windowed, windowed_agg
+from tidemark.operators.windowed import WindowedColumn, windowed_agg
 from tidemark.plans.specs import Entity, FeatureGroup, FeatureSpec, RunParams
 
 CUSTOMER = Entity("customer", "customer_id")
@@ -33,12 +35,12 @@ VISIT_WINDOWS = ("14d", "30d", "90d")
 TRANSACTION_WINDOWS = ("30d", "60d", "90d")
 
 
-def keyword_counts(window: str, products: Sequence[str] = PRODUCTS) -> list[WindowedColumn]:
-    """For each product, how many visited URLs of a window contain its keyword."""
-    return [
-        sum_windowed(f"{product}_web_visits_count_in_last_{window}", contains_keyword("url", product).cast("int"))
-        for product in products
-    ]
+def declared_columns(group: FeatureGroup, value: Callable[[Mapping[str, str]], Column], agg: str = "sum") -> list[tuple[str, WindowedColumn]]:
+    """The aggregates of a group's declared features, each with its window.
+
+    ``value`` gives a feature's event expression from its placeholders.
+    """
+    return [(placed["time_window"], WindowedColumn(name, value(placed), agg)) for name, _, placed in group.expanded()]
 
 
 def visit_counts(
@@ -57,8 +59,7 @@ def visit_counts(
         visits,
         spine,
         time_col="visit_timestamp",
-        windows=VISIT_WINDOWS,
-        columns_fn=partial(keyword_counts, products=products),
+        columns=declared_columns(web_visits_group(products), lambda placed: contains_keyword("url", placed["product"]).cast("int")),
         closed="right",
         dense=dense,
         as_of=params.single_time,
@@ -80,8 +81,7 @@ def transaction_sums(
         transactions,
         spine,
         time_col="process_date",
-        windows=TRANSACTION_WINDOWS,
-        columns_fn=lambda w: [sum_windowed(f"transactions_sum_amount_in_last_{w}", F.col("amount_czk"))],
+        columns=declared_columns(TRANSACTIONS_GROUP, lambda _: F.col("amount_czk")),
         closed="neither",
         dense=dense,
         cutoff=cutoff,
@@ -166,5 +166,46 @@ EMAIL_GROUP = FeatureGroup(
     checks=(InvalidCount("customer_email", EMAIL_VALID_PATTERN),),
 )
 
-# Every customer group, in the order a full run computes them.
+def _profile_group(events: str, time_col: str, column: str, agg: str, closed: str, group: Callable[[], FeatureGroup]):
+    """Computes a group whose features are one aggregate of one column."""
+
+    def compute(inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams) -> DataFrame:
+        return windowed_agg(
+            inputs[events],
+            spine,
+            time_col=time_col,
+            columns=declared_columns(group(), lambda _: F.col(column), agg),
+            closed=closed,
+            dense=True,
+            as_of=params.single_time,
+            grain=params.grain,
+            as_of_times=params.as_of_times or None,
+        )
+
+    return compute
+
+
+VISIT_VARIETY_GROUP = FeatureGroup(
+    name="visit_variety",
+    entity=CUSTOMER,
+    table="customer_profile",
+    category="web_visits",
+    features=(
+        FeatureSpec("web_visits_distinct_urls_in_last_{time_window}", "Estimated number of different pages visited in last {time_window}", fillna_with=0),
+    ),
+    compute=_profile_group("web_visits", "visit_timestamp", "url", "distinct", "right", lambda: VISIT_VARIETY_GROUP),
+    placeholders=(("time_window", VISIT_WINDOWS),),
+)
+
+PAYMENT_SIZE_GROUP = FeatureGroup(
+    name="payment_size",
+    entity=CUSTOMER,
+    table="customer_profile",
+    category="transactions",
+    features=(FeatureSpec("transactions_median_amount_in_last_{time_window}", "Estimated median card amount in last {time_window}"),),
+    compute=_profile_group("card_transactions", "process_date", "amount_czk", "median", "neither", lambda: PAYMENT_SIZE_GROUP),
+    placeholders=(("time_window", TRANSACTION_WINDOWS),),
+)
+
+# Every customer group whose features segments and models use, in the order a full run computes them.
 CUSTOMER_GROUPS = (EMAIL_GROUP, WEB_VISITS_GROUP, TRANSACTIONS_GROUP)
