@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.common import RUN_AS_OF, open_job
-from tidemark.jobs.segments import customer_snapshot
+from tidemark.jobs.segments import customer_snapshot, stored_snapshot
 from tidemark.operators.segments import membership_changes
 from tidemark.plans.customer_features import CUSTOMER
 from tidemark.plans.exports import (
@@ -56,7 +56,7 @@ def run_entry(
     spec = resolve(entry, exports)
     if destination:
         spec = with_destination(spec, destination)
-    customers = snapshot if snapshot is not None else customer_snapshot(inputs)
+    customers = snapshot if snapshot is not None else stored_snapshot(store, inputs)
     accounts = inputs["account_features"]
     segments = evaluate_segments(spark, customers, accounts, [k for k, _ in spec.segments])
     snapshots = {"customer": EntitySnapshot(customers, "customer_id"), "account": EntitySnapshot(accounts, "account_id")}
@@ -85,7 +85,7 @@ def export_readback(spark: SparkSession, folder: str) -> DataFrame:
 
 def _three_runs(spark: SparkSession, folder: str, name: str) -> TableStore:
     inputs, store = open_job(spark, folder, name)
-    snapshot = store.overwrite(customer_snapshot(inputs), CUSTOMER.latest_table)
+    snapshot = stored_snapshot(store, inputs)
     for entry, run_id in ((INVESTMENT_ENTRY, "r1"), (LOAN_ENTRY, "r2"), (INVESTMENT_ENTRY, "r3")):
         run_entry(spark, inputs, store, entry, run_id, snapshot=snapshot)
     return store

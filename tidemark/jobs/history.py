@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, backfill_dates, open_job
+from tidemark.operators.assemble import fill_defaults
 from tidemark.operators.spine import NO_TARGET, target_spine
 from tidemark.plans.customer_features import (
     CUSTOMER,
     CUSTOMER_GROUPS,
+    PAYMENT_SIZE_GROUP,
     PRODUCTS,
     TRANSACTION_WINDOWS,
     TRANSACTIONS_GROUP,
+    VISIT_VARIETY_GROUP,
     VISIT_WINDOWS,
     WEB_VISITS_GROUP,
     web_visits_group,
@@ -28,10 +31,12 @@ from tidemark.plans.feature_runs import (
     refresh_latest,
     run_spine,
     store_groups,
+    update_latest,
     upsert_metadata,
 )
 from tidemark.plans.specs import RunParams
 from tidemark.plans.training import FeatureLookup, training_set
+from tidemark.session import checkpointed
 from tidemark.sources.tables import TableStore
 
 CARDS = "karty"  # keyword of card pages (Czech)
@@ -59,6 +64,15 @@ def run_and_store(store: TableStore, inputs, as_of: datetime, groups=PRODUCT_GRO
     store_groups(store, frames, groups)
 
 
+def run_and_merge(store: TableStore, inputs, as_of: datetime, groups=PRODUCT_GROUPS) -> DataFrame:
+    """As :func:`run_and_store`; then the run is merged into the latest snapshot."""
+    params = RunParams(NO_TARGET, as_of)
+    frames = {n: checkpointed(df) for n, df in compute_groups(inputs, run_spine(inputs, params), params, groups).items()}
+    store_groups(store, frames, groups)
+    filled = {g.name: fill_defaults(frames[g.name], g.defaults()) for g in groups}
+    return update_latest(store, CUSTOMER, filled, CUSTOMER_GROUPS)
+
+
 def _product_history(store: TableStore) -> DataFrame:
     return read_feature_table(store, CUSTOMER, "product_features", CUSTOMER_GROUPS)
 
@@ -115,6 +129,14 @@ def feature_history_daily_backfill(spark: SparkSession, folder: str) -> DataFram
     return _product_history(store).select("customer_id", "timestamp", *cols, "transactions_sum_amount_in_last_30d")
 
 
+def visit_payment_profile_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """A month of daily estimates of how many pages customers visit and what they usually pay."""
+    inputs, store = open_job(spark, folder, "profile-backfill")
+    groups = (VISIT_VARIETY_GROUP, PAYMENT_SIZE_GROUP)
+    backfill(spark, store, inputs, backfill_dates(), groups)
+    return read_feature_table(store, CUSTOMER, "customer_profile", groups)
+
+
 def latest_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The customer snapshot written after the backfill: newest row per group."""
     _, store = _backfilled(spark, folder, "latest-snapshot")
@@ -130,8 +152,7 @@ def latest_snapshot_ignores_backfill(spark: SparkSession, folder: str) -> DataFr
     inputs, store = open_job(spark, folder, "latest-vs-backfill")
     snapshot = None
     for day in (RUN_AS_OF, _utc(2020, 11, 1)):
-        run_and_store(store, inputs, day)
-        snapshot = refresh_latest(store, CUSTOMER, CUSTOMER_GROUPS)
+        snapshot = run_and_merge(store, inputs, day)
     return snapshot.select(
         "customer_id", "timestamp", "pujcky_web_visits_count_in_last_30d", "transactions_sum_amount_in_last_30d"
     )

@@ -22,6 +22,8 @@ from tidemark.plans.customer_features import ACCOUNT, CUSTOMER, CUSTOMER_GROUPS,
 from tidemark.plans.feature_runs import backfill, compute_groups, read_feature_table
 from tidemark.plans.specs import RunParams
 from tidemark.plans.upsell import EXPORTS, LEAST_VISITS, evaluate_segments
+from tidemark.sources.tables import TableStore
+
 
 def customer_snapshot(inputs, groups=CUSTOMER_GROUPS, as_of=RUN_AS_OF) -> DataFrame:
     """The customer snapshot as a daily run leaves it: its groups' newest rows."""
@@ -31,8 +33,15 @@ def customer_snapshot(inputs, groups=CUSTOMER_GROUPS, as_of=RUN_AS_OF) -> DataFr
     return latest_snapshot(filled, CUSTOMER.id_column)
 
 
-def _segments(spark: SparkSession, inputs, keys=None) -> dict[str, DataFrame]:
-    return evaluate_segments(spark, customer_snapshot(inputs), inputs["account_features"], keys)
+def stored_snapshot(store: TableStore, inputs) -> DataFrame:
+    """The store's latest customer snapshot, left there by a daily run if it has none."""
+    if not store.has_rows(CUSTOMER.latest_table):
+        return store.overwrite(customer_snapshot(inputs), CUSTOMER.latest_table)
+    return store.read(CUSTOMER.latest_table)
+
+
+def _segments(spark: SparkSession, inputs, store: TableStore, keys=None) -> dict[str, DataFrame]:
+    return evaluate_segments(spark, stored_snapshot(store, inputs), inputs["account_features"], keys)
 
 
 def register_account_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,28 +56,28 @@ REGISTER_ACCOUNT_FEATURES_SQL = "SELECT * FROM account_features"
 
 def loan_interest_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with loan-page visits in the last 30 days."""
-    inputs, _ = open_job(spark, folder)
-    return _segments(spark, inputs, ["customer_loan_interest"])["customer_loan_interest"]
+    inputs, store = open_job(spark, folder, "loan-interest-segment")
+    return _segments(spark, inputs, store, ["customer_loan_interest"])["customer_loan_interest"]
 
 
 def mortgage_interest_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with mortgage-page visits in the last 30 days."""
-    inputs, _ = open_job(spark, folder)
-    return _segments(spark, inputs, ["customer_mortgage_interest"])["customer_mortgage_interest"]
+    inputs, store = open_job(spark, folder, "mortgage-interest-segment")
+    return _segments(spark, inputs, store, ["customer_mortgage_interest"])["customer_mortgage_interest"]
 
 
 def investment_interest_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Investment-page visitors with a qualifying account; one row per account."""
-    inputs, _ = open_job(spark, folder)
+    inputs, store = open_job(spark, folder, "investment-interest-segment")
     key = "customer_account_investment_interest"
-    return _segments(spark, inputs, [key])[key]
+    return _segments(spark, inputs, store, [key])[key]
 
 
 def stacked_export_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The loan export's two segments stacked and tagged with their keys."""
-    inputs, _ = open_job(spark, folder)
+    inputs, store = open_job(spark, folder, "stacked-export-segments")
     spec = EXPORTS["upsell_uc_loan_interest"]
-    segs = _segments(spark, inputs, [k for k, _ in spec.segments])
+    segs = _segments(spark, inputs, store, [k for k, _ in spec.segments])
     return stack_segments(segs)
 
 
@@ -79,17 +88,17 @@ CARD_INTEREST = ("customer_card_interest", "Interested in cards")
 
 def segment_display_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display names attached with full matching on the segment key."""
-    inputs, _ = open_job(spark, folder)
+    inputs, store = open_job(spark, folder, "segment-display-names")
     spec = EXPORTS["upsell_uc_loan_interest"]
-    segs = _segments(spark, inputs, [k for k, _ in spec.segments])
+    segs = _segments(spark, inputs, store, [k for k, _ in spec.segments])
     segs[CARD_INTEREST[0]] = segs["customer_loan_interest"].limit(0)
     names = {**spec.segment_names, CARD_INTEREST[0]: CARD_INTEREST[1]}
     return attach_display_names(spark, stack_segments(segs), names)
 
 
-def _investment_members(spark, inputs):
+def _investment_members(spark, inputs, store):
     key = "customer_account_investment_interest"
-    snapshot = customer_snapshot(inputs)
+    snapshot = stored_snapshot(store, inputs)
     segs = evaluate_segments(spark, snapshot, inputs["account_features"], [key])
     members = stack_segments(segs)
     return enrich(
@@ -103,15 +112,15 @@ def _investment_members(spark, inputs):
 
 def export_attribute_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Investment members with the customer's e-mail and the account's currency."""
-    inputs, _ = open_job(spark, folder)
-    return _investment_members(spark, inputs)
+    inputs, store = open_job(spark, folder, "export-attribute-enrichment")
+    return _investment_members(spark, inputs, store)
 
 
 def investment_audience_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Investment audience per stored currency: member rows and distinct customers."""
-    inputs, _ = open_job(spark, folder)
+    inputs, store = open_job(spark, folder, "investment-audience-by-currency")
     return (
-        _investment_members(spark, inputs)
+        _investment_members(spark, inputs, store)
         .groupBy("currency")
         .agg(F.count(F.lit(1)).alias("accounts"), F.countDistinct("customer_id").alias("customers"))
     )
@@ -119,8 +128,8 @@ def investment_audience_by_currency(spark: SparkSession, folder: str) -> DataFra
 
 def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Customers in both the loan and the mortgage segments, with both counts."""
-    inputs, _ = open_job(spark, folder)
-    snapshot = customer_snapshot(inputs)
+    inputs, store = open_job(spark, folder, "segment-overlap")
+    snapshot = stored_snapshot(store, inputs)
     segs = evaluate_segments(spark, snapshot, inputs["account_features"], ["customer_loan_interest", "customer_mortgage_interest"])
     both = segs["customer_loan_interest"].join(segs["customer_mortgage_interest"], "customer_id", "left_semi")
     return both.join(snapshot, "customer_id", "inner").select(
@@ -130,9 +139,9 @@ def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_size_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per configured segment, from mergeable sketches."""
-    inputs, _ = open_job(spark, folder)
+    inputs, store = open_job(spark, folder, "segment-size-estimates")
     keys = ["customer_loan_interest", "customer_mortgage_interest", "customer_account_investment_interest"]
-    segs = _segments(spark, inputs, keys)
+    segs = _segments(spark, inputs, store, keys)
     stacked = stack_segments({k: segs[k].select("customer_id") for k in keys})
     return segment_sizes(stacked, keys)
 
@@ -200,8 +209,8 @@ WHERE c.customer_email IS NOT NULL
 
 def mortgage_interest_batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Mortgage-interest score of every snapshot customer."""
-    inputs, _ = open_job(spark, folder)
-    scored = UniformInterestScorer().transform(customer_snapshot(inputs))
+    inputs, store = open_job(spark, folder, "mortgage-interest-batch-score")
+    scored = UniformInterestScorer().transform(stored_snapshot(store, inputs))
     return scored.select("customer_id", SCORE_COLUMN)
 
 

@@ -113,10 +113,14 @@ def export_members(
     return enrich(stacked, attrs)
 
 
+def csv_path(ctx: ExportContext, destination: Destination, spec: ExportSpec) -> str:
+    return f"{ctx.output_root}/{destination.path or 'exports'}/{spec.name}.csv"
+
+
 def csv_exporter(spec: ExportSpec, members: DataFrame, destination: Destination, ctx: ExportContext) -> DataFrame:
     """Named members written as a CSV file set at ``<root>/<path>/<export>.csv``."""
     named = attach_display_names(ctx.spark, members, spec.segment_names)
-    path = f"{ctx.output_root}/{destination.path or 'exports'}/{spec.name}.csv"
+    path = csv_path(ctx, destination, spec)
     write_export(named, path)
     return read_export(ctx.spark, path, named.schema)
 

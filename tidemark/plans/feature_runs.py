@@ -6,7 +6,7 @@ the same rows without recomputing them.  All checks run
 before any write; if one fails nothing is stored.  Stored groups are
 upserted into their own date-partitioned histories (one per group, so a run
 of one group never blanks another's columns), metadata is upserted on
-``(entity, feature)`` and the entity's latest snapshot is refreshed.
+``(entity, feature)`` and the run is merged into the entity's latest snapshot.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.assemble import assemble, fill_defaults
-from tidemark.operators.history import latest_snapshot, read_history, upsert
+from tidemark.operators.history import merge_into_snapshot, read_history, upsert
 from tidemark.operators.quality import run_checks
 from tidemark.operators.spine import NO_TARGET, as_utc, dated_spine, is_utc_midnight, target_spine
 from tidemark.plans.customer_features import CUSTOMER_GROUPS
@@ -127,14 +127,24 @@ def upsert_metadata(store: TableStore, entity: Entity, metadata: DataFrame) -> D
 
 
 def refresh_latest(store: TableStore, entity: Entity, groups: Sequence[FeatureGroup]) -> DataFrame:
-    """Rewrite the entity's latest snapshot from all its stored group histories."""
-    histories = [
-        read_history(store, entity.history_table(g.name))
+    """Build the entity's latest snapshot anew from all its stored group histories."""
+    histories = {
+        g.name: read_history(store, entity.history_table(g.name))
         for g in groups
         if g.entity == entity and store.exists(entity.history_table(g.name))
-    ]
-    snapshot = latest_snapshot(histories, entity.id_column)
-    return store.overwrite(snapshot, entity.latest_table)
+    }
+    return store.overwrite(merge_into_snapshot(None, histories, entity.id_column), entity.latest_table)
+
+
+def update_latest(store: TableStore, entity: Entity, rows: Mapping[str, DataFrame], groups: Sequence[FeatureGroup]) -> DataFrame:
+    """Bring the latest snapshot up to date with the ``rows`` a run has stored.
+
+    Only where there is no snapshot yet, or its write was stopped, is it built from
+    the histories of ``groups``.
+    """
+    if not store.has_rows(entity.latest_table):
+        return refresh_latest(store, entity, groups)
+    return store.replace(merge_into_snapshot(store.read(entity.latest_table), rows, entity.id_column), entity.latest_table)
 
 
 def store_groups(
@@ -177,7 +187,8 @@ def materialize(
     for entity in {g.entity for g in groups}:
         upsert_metadata(store, entity, metadata.where(F.col("entity") == entity.name))
         if params.target == NO_TARGET:
-            refresh_latest(store, entity, CUSTOMER_GROUPS if entity.name == "customer" else groups)
+            own = {g.name: fill_defaults(frames[g.name], g.defaults()) for g in groups if g.entity == entity}
+            update_latest(store, entity, own, CUSTOMER_GROUPS if entity.name == "customer" else groups)
     result.written = True
     return result
 

@@ -46,6 +46,13 @@ def has_rows_stored(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that a Spark write has completed."""
+    hpath, fs = _jvm_path(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [s.getPath().getName() for s in found if path_exists(spark, f"{s.getPath()}/_SUCCESS")]
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents on the cluster file system."""
     hpath, fs = _jvm_path(spark, path)
@@ -82,6 +89,10 @@ class TableStore:
     def has_rows(self, name: str) -> bool:
         return has_rows_stored(self.spark, self.path(name))
 
+    def finished(self, name: str) -> bool:
+        """True when the last full write of a table ran to its end."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -128,6 +139,12 @@ class TableStore:
         remove_own_path(self.spark, waiting)
         return self.read(name)
 
+    def empty_partition(self, name: str, values: dict[str, str | None], columns: T.StructType) -> None:
+        """Replace one partition, whose other columns are ``columns``, by no rows."""
+        folder_of = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        folder = "/".join(folder_of(column, value) for column, value in values.items())
+        self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     def finish_replacing(self, name: str, partition_by: list[str]) -> int:
         """Complete replacements that earlier runs wrote in full but did not finish.
 
