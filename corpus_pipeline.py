@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, pieces, queries, secret_scan, simhash, toxicity
 from tidemark.llm.columns import drop_columns, free_name
-from tidemark.session import new_workspace
+from tidemark.session import checkpointed, new_workspace
 
 
 def own_key(docs: DataFrame) -> Column:
@@ -35,8 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = free_name(docs, "_key")
     keyed = docs.withColumn(key, own_key(docs))
     groups = simhash.near_groups(keyed, key=key, shingle=4, max_bits=4)
-    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.join(first, key).dropDuplicates([key]).select(docs.columns)
+    first = checkpointed(groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias("rows")))
+    kept = keyed.join(first.where("rows = 1"), key, "left_semi")
+    repeated = first.where("rows > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +65,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every text in place of the text, and whether they decode to it."""
-    coded = pieces.round_trip(docs, queries.bpe_model(), ids="ids", decoded="decoded")
-    return coded.select("doc_id", "lang", "source", "ids", F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("exact"))
+    coded = docs.select("doc_id", "lang", "source", pieces.encode_checked("text", queries.bpe_model()).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", "coded.exact")
 
 
 STAGES = [
