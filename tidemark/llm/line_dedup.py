@@ -125,7 +125,9 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     runs = LineRuns(spark, place)
     repeats = repeated_lines(lines, len(cuts) + 1, runs, place)
     others = repeats.select("doc", *HASHES).distinct().groupBy(HASHES).agg(F.count("*").alias("others"))
-    common = repeats.join(others.where(F.col("others") >= min_documents - 1), HASHES)
+    # Stored, both sides of the join are shuffled as they are, and Spark can split a line that very many have.
+    others.where(F.col("others") >= min_documents - 1).select(HASHES).write.parquet(f"{place}/common")
+    common = repeats.join(spark.read.schema(repeats.select(HASHES).schema).parquet(f"{place}/common"), HASHES)
     dropped = common.groupBy(F.col("doc").alias(doc), F.col("source").alias(source)).agg(F.collect_set("at").alias(places))
     dropped = checkpointed(dropped)
     runs.close()
