@@ -126,3 +126,16 @@ def test_isolated_vectors_find_neighbours(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = vector_search.nearest(frame, F.col("vec_id") >= 3600, list_rows=20).groupBy("query_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")).collect()
     assert len(got) == 60 and all(r.ranks == [1, 2, 3, 4, 5] for r in got)
+
+
+def test_clusters_are_found_through_the_graph():
+    draws = np.random.default_rng(1)
+    vectors = draws.normal(size=(150, 32))[draws.integers(0, 150, 12_000)] + 0.1 * draws.normal(size=(12_000, 32))
+    vectors = vector_search.unit(vectors)
+    index = vector_search.fit(vectors[:6000], 120, 0.97, 5)
+    asked = vectors[::40]
+    scores = asked @ vectors.T
+    scores[np.arange(len(asked)), np.arange(0, 12_000, 40)] = -2
+    nearest = np.argsort(-scores, axis=1)[:, :5]
+    found = (index.filed(vectors)[nearest] & index.searched(asked)[:, None]).any(axis=2)
+    assert found.mean() >= 0.9

@@ -26,6 +26,7 @@ from tidemark.llm.columns import share_below
 from tidemark.session import checkpointed
 
 PART_ROWS = 20_000
+SEARCH_RATIOS = (1.05, 1.1, 1.15, 1.2, 1.25, 1.3, 1.4, 1.5, 1.75, 2.0, 3.0, 5.0, math.inf)
 FEWEST_LISTS = 16  # with fewer, one list holds all and nothing is left out
 
 
@@ -47,9 +48,29 @@ class CentroidGraph:
     entries: np.ndarray
 
     @staticmethod
-    def over(centroids: np.ndarray, degree: int = 16) -> CentroidGraph:
-        near = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, 1 : degree + 1]
-        return CentroidGraph(centroids, near, np.arange(0, len(centroids), max(1, len(centroids) // 8)))
+    def over(centroids: np.ndarray, degree: int = 24) -> CentroidGraph:
+        """Half of the links go to the nearest centroids, half in different directions.
+
+        For the latter a centroid is linked only if none linked before is nearer to it.
+        These lead from one group of centroids to others, so no group is an island.
+        """
+        gaps = centroids @ centroids.T
+        order = np.argsort(-gaps, axis=1, kind="stable")[:, 1:]
+        links = []
+        for own, others in enumerate(order):
+            near = list(others[: degree // 2])
+            spread: list[int] = []
+            covered = np.full(len(centroids), -np.inf)
+            for other in others:
+                if len(spread) == degree - len(near):
+                    break
+                if covered[other] <= gaps[own, other]:
+                    spread.append(other)
+                    covered = np.maximum(covered, gaps[other])
+            both = dict.fromkeys([*near, *spread])
+            links.append(np.resize([*both] or [own], degree))
+        entries = np.arange(0, len(centroids), max(1, int(math.sqrt(len(centroids)) / 2)))
+        return CentroidGraph(centroids, np.array(links), entries)
 
     def distances(self, points: np.ndarray, ratio: float, at_least: int = 1) -> np.ndarray:
         """``[point, centroid]`` distances of those that the search reached.
@@ -122,12 +143,13 @@ def fit(sample: np.ndarray, lists: int, recall: float, k: int, file_ratio: float
     index = PostingIndex(CentroidGraph.over(centroids), file_ratio, most_copies, math.inf)
     asked = sample[draws.choice(len(sample), min(500, len(sample)), replace=False)]
     nearest = np.argsort(-(asked @ sample.T), axis=1)[:, 1 : k + 1]
-    gaps = np.sqrt(np.maximum(0, 2 - 2 * asked @ centroids.T)) + 1e-12
-    gaps /= gaps.min(axis=1, keepdims=True)
-    held = index.filed(sample)
-    needed = np.where(held[nearest], gaps[:, None], np.inf).min(axis=2)
-    ratio = float(np.quantile(needed, recall)) if needed.size else math.inf
-    return PostingIndex(index.graph, file_ratio, most_copies, ratio + 1e-6)
+    held = index.filed(sample)[nearest]
+    # Found by the search itself, so what it misses counts; the widest ratio finds most.
+    for ratio in SEARCH_RATIOS:
+        index = PostingIndex(index.graph, file_ratio, most_copies, ratio)
+        if (held & index.searched(asked)[:, None]).any(axis=2).mean() >= recall:
+            break
+    return index
 
 
 def nearest(
