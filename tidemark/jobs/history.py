@@ -27,6 +27,7 @@ from tidemark.plans.feature_runs import (
     backfill,
     compute_groups,
     feature_metadata,
+    freshness,
     read_feature_table,
     refresh_latest,
     run_spine,
@@ -129,6 +130,18 @@ def feature_history_daily_backfill(spark: SparkSession, folder: str) -> DataFram
     return _product_history(store).select("customer_id", "timestamp", *cols, "transactions_sum_amount_in_last_30d")
 
 
+def feature_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """What each group's history lacks after runs that left out more groups each time.
+
+    Every run sees only the customers created by its as-of time.
+    """
+    inputs, store = open_job(spark, folder, "freshness")
+    for day, groups in ((_utc(2020, 6, 12), CUSTOMER_GROUPS), (_utc(2020, 9, 12), PRODUCT_GROUPS), (RUN_AS_OF, (WEB_VISITS_GROUP,))):
+        known = inputs["bank_customers"].where(F.col("created_at") <= F.lit(day))
+        run_and_store(store, {**inputs, "bank_customers": known}, day, groups)
+    return freshness(store, CUSTOMER, inputs["bank_customers"])
+
+
 def visit_payment_profile_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """A month of daily estimates of how many pages customers visit and what they usually pay."""
     inputs, store = open_job(spark, folder, "profile-backfill")

@@ -224,3 +224,25 @@ def read_feature_table(store: TableStore, entity: Entity, table: str, groups: Se
         if g.entity == entity and g.table == table and store.exists(entity.history_table(g.name))
     ]
     return assemble(parts, [entity.id_column, "timestamp"])
+
+
+def freshness(store: TableStore, entity: Entity, ids: DataFrame, groups: Sequence[FeatureGroup] = CUSTOMER_GROUPS) -> DataFrame:
+    """``group, newest_timestamp, customers_missing`` for each group's stored history.
+
+    The last is how many rows of ``ids`` have no stored row at the group's newest
+    as-of time, whatever that row's features are.  A group with nothing stored has
+    no newest time and lacks every id.
+    """
+    reports = []
+    for group in groups:
+        table = entity.history_table(group.name)
+        stored = read_history(store, table).select(entity.id_column, "timestamp") if store.exists(table) else None
+        newest = stored.agg(F.max("timestamp").alias("t")) if stored is not None else None
+        at = newest.selectExpr("unix_micros(t) AS us").first().us if newest is not None else None
+        lacking = ids
+        if at is not None:
+            current = stored.where(F.col("timestamp") == F.timestamp_micros(F.lit(at)))
+            lacking = ids.join(current, entity.id_column, "left_anti")
+        time = F.timestamp_micros(F.lit(at).cast("bigint")).alias("newest_timestamp")
+        reports.append(lacking.agg(F.count("*").alias("n")).select(F.lit(group.name).alias("group"), time, F.col("n").alias("customers_missing")))
+    return reduce(DataFrame.unionByName, reports)
