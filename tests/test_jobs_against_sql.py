@@ -25,6 +25,7 @@ CASES = [
     (features.customer_email_validity_check, features.CUSTOMER_EMAIL_VALIDITY_CHECK_SQL),
     (features.transaction_quality_report, features.TRANSACTION_QUALITY_REPORT_SQL),
     (features.materialize_features_named_target, features.MATERIALIZE_FEATURES_NAMED_TARGET_SQL),
+    (features.feature_target_separation, features.FEATURE_TARGET_SEPARATION_SQL),
     (history.feature_history_upsert, history.FEATURE_HISTORY_UPSERT_SQL),
     (history.feature_history_partial_rerun, history.FEATURE_HISTORY_PARTIAL_RERUN_SQL),
     (history.latest_snapshot_ignores_backfill, history.LATEST_SNAPSHOT_IGNORES_BACKFILL_SQL),
@@ -46,7 +47,7 @@ def test_job_matches_sql(spark, job, sql):
     assert_same_rows(job(spark, folder), duck(folder).sql(sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:16], ids=[c[0].__name__ for c in CASES[:16]])
+@pytest.mark.parametrize("job,sql", CASES[:17], ids=[c[0].__name__ for c in CASES[:17]])
 def test_job_matches_sql_on_odd_rows(spark, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, folder), duck(folder).sql(sql))

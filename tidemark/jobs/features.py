@@ -16,6 +16,7 @@ from tidemark.functions.windows import register_window_functions
 from tidemark.jobs.common import MORTGAGE_TARGET, RUN_AS_OF, backfill_dates, open_job
 from tidemark.operators.assemble import attribute_features, fill_defaults
 from tidemark.operators.quality import drift_report, run_checks
+from tidemark.operators.separation import target_separation
 from tidemark.operators.spine import NO_TARGET, dated_spine, target_spine
 from tidemark.operators.windowed import (
     count_windowed,
@@ -37,11 +38,14 @@ from tidemark.plans.customer_features import (
     visit_counts,
 )
 from tidemark.plans.feature_runs import (
+    compute_groups,
     dry_run,
     feature_metadata,
     materialize,
+    run_spine,
     table_frames,
     upsert_metadata,
+    with_time_range,
 )
 from tidemark.plans.specs import RunParams
 from tidemark.sources.tables import publish_view
@@ -471,3 +475,59 @@ def feature_run_selected_groups(spark: SparkSession, folder: str) -> DataFrame:
     inputs, store = open_job(spark, folder, "selected-groups")
     materialize(spark, store, inputs, DAILY, (WEB_VISITS_GROUP,), raise_on_failure=True)
     return store.read(CUSTOMER.latest_table).select("customer_id", "timestamp", *WEB_VISITS_GROUP.feature_names())
+
+
+def feature_target_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each product feature tells customers who reach a target from all others.
+
+    Positives are all labelled moments, computed in one run; negatives are the
+    daily run's customers without the target.
+    """
+    inputs, _ = open_job(spark, folder)
+    groups = (WEB_VISITS_GROUP, TRANSACTIONS_GROUP)
+    targets = inputs["target_store"].select("customer_id", "target", "timestamp").distinct()
+    moments = targets.where(F.col("timestamp").isNotNull())
+
+    def features(spine: DataFrame, params: RunParams) -> DataFrame:
+        wide = table_frames(compute_groups(inputs, spine, params, groups), groups)["product_features"]
+        return wide.withColumns({f: F.round(f, 2) for f in TRANSACTIONS_GROUP.feature_names()})
+
+    reached = features(moments, with_time_range(RunParams("all targets"), moments))
+    positives = moments.join(reached, ["customer_id", "timestamp"])
+    population = features(run_spine(inputs, DAILY), DAILY)
+    return target_separation(positives, population, targets, [f for g in groups for f in g.feature_names()])
+
+
+_SEPARATION_FEATURES = [n for g in (WEB_VISITS_GROUP, TRANSACTIONS_GROUP) for n in g.feature_names()]
+
+FEATURE_TARGET_SEPARATION_SQL = f"""
+WITH spine AS (SELECT DISTINCT customer_id, "timestamp" AS ts FROM target_store WHERE "timestamp" IS NOT NULL),
+jv AS (SELECT s.customer_id, s.ts, v.visit_timestamp AS t, v.url FROM spine s JOIN web_visits v USING (customer_id) WHERE v.visit_timestamp <= s.ts),
+v AS (SELECT customer_id, ts, {_visit_count_cols()} FROM jv GROUP BY customer_id, ts),
+jt AS (SELECT s.customer_id, s.ts, c.process_date AS t, c.amount_czk FROM spine s JOIN card_transactions c USING (customer_id) WHERE c.process_date <= s.ts),
+t AS (SELECT customer_id, ts, {_tx_sum_cols()} FROM jt GROUP BY customer_id, ts),
+reached AS (SELECT * FROM (SELECT DISTINCT customer_id, target, "timestamp" AS ts FROM target_store) LEFT JOIN v USING (customer_id, ts) LEFT JOIN t USING (customer_id, ts)),
+pos AS (
+  SELECT target, unnest({_SEPARATION_FEATURES}) AS feature, unnest([{", ".join(f"round(coalesce({f}, 0), 2)" for f in _SEPARATION_FEATURES)}]) AS value
+  FROM reached WHERE ts IS NOT NULL
+),
+daily AS (
+  SELECT customer_id, unnest({_SEPARATION_FEATURES}) AS feature, unnest([{", ".join(f"round({f}, 2)" for f in _SEPARATION_FEATURES)}]) AS value
+  FROM ({PRODUCT_FEATURES_DENSE_SQL})
+),
+kinds AS (SELECT DISTINCT target FROM target_store),
+neg AS (
+  SELECT k.target, d.feature, d.value FROM kinds k CROSS JOIN daily d
+  WHERE NOT EXISTS (FROM target_store s WHERE s.target = k.target AND s.customer_id = d.customer_id)
+),
+won AS (
+  SELECT target, feature, avg(CASE WHEN p.value > n.value THEN 1.0 WHEN p.value = n.value THEN 0.5 ELSE 0.0 END) AS auc
+  FROM pos p JOIN neg n USING (target, feature) GROUP BY target, feature
+),
+p AS (SELECT target, feature, count(*) AS n, avg(value) AS mean FROM pos GROUP BY ALL),
+n AS (SELECT target, feature, count(*) AS n, avg(value) AS mean FROM neg GROUP BY ALL)
+SELECT k.target, f.feature, coalesce(p.n, 0) AS positives, coalesce(n.n, 0) AS negatives,
+  p.mean AS positive_mean, n.mean AS negative_mean, auc
+FROM kinds k CROSS JOIN (SELECT unnest({_SEPARATION_FEATURES}) AS feature) f
+LEFT JOIN p USING (target, feature) LEFT JOIN n USING (target, feature) LEFT JOIN won USING (target, feature)
+"""

@@ -137,6 +137,7 @@ def windowed_agg(
     as_of: datetime | str | None = None,
     grain: str = "auto",
     as_of_times: Sequence[datetime | str] | None = None,
+    time_range: tuple[datetime, datetime] | None = None,
 ) -> DataFrame:
     """Aggregate events per spine key and look-back window.
 
@@ -150,6 +151,8 @@ def windowed_agg(
     reach the Parquet scan.  ``as_of_times`` says the same for a short list
     of times (a backfill).  ``grain`` is ``"day"`` (spine times are UTC
     midnights), ``"exact"`` or ``"auto"`` (split the spine by that test).
+    ``time_range`` says that all spine times lie between two moments, so that
+    the scan can leave out events outside of them.
 
     With known as-of times each event (or day bucket) is expanded only to
     the times whose windows can hold it and aggregated per (id, time) before
@@ -171,6 +174,10 @@ def windowed_agg(
         ev = ev.where(F.col(time_col) <= F.lit(moment))
         if dense:
             ev = ev.where(F.col(time_col) >= F.lit(moment - longest))
+    if time_range is not None and global_cut is None:
+        ev = ev.where(F.col(time_col) <= F.lit(as_utc(time_range[1])))
+        if dense:
+            ev = ev.where(F.col(time_col) >= F.lit(as_utc(time_range[0]) - longest))
 
     day_ok = whole_days and (global_cut is None or is_utc_midnight(global_cut))
     known = [as_utc(as_of)] if as_of is not None else [as_utc(t) for t in (as_of_times or [])]

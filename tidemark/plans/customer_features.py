@@ -65,6 +65,7 @@ def visit_counts(
         as_of=params.single_time,
         grain=grain,
         as_of_times=params.as_of_times or None,
+        time_range=params.time_range,
     )
 
 
@@ -88,6 +89,7 @@ def transaction_sums(
         as_of=params.single_time if cutoff == "row" else None,
         grain=grain,
         as_of_times=(params.as_of_times or None) if cutoff == "row" else None,
+        time_range=params.time_range if cutoff == "row" else None,
     )
 
 
@@ -180,6 +182,7 @@ def _profile_group(events: str, time_col: str, column: str, agg: str, closed: st
             as_of=params.single_time,
             grain=params.grain,
             as_of_times=params.as_of_times or None,
+            time_range=params.time_range,
         )
 
     return compute

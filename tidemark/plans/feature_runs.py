@@ -12,8 +12,8 @@ of one group never blanks another's columns), metadata is upserted on
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,20 @@ def run_spine(inputs: Mapping[str, DataFrame], params: RunParams, entity_table:
     )
 
 
+def with_time_range(params: RunParams, spine: DataFrame) -> RunParams:
+    """``params`` with the earliest and latest time of a named target's spine.
+
+    Two values are read, so that events outside their windows are never scanned.
+    """
+    if params.target == NO_TARGET:
+        return params
+    ends = spine.agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b")).selectExpr("unix_micros(a) AS a", "unix_micros(b) AS b").first()
+    if ends.a is None:
+        return params
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return replace(params, time_range=(epoch + timedelta(microseconds=ends.a), epoch + timedelta(microseconds=ends.b)))
+
+
 def compute_groups(
     inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams, groups: Sequence[FeatureGroup]
 ) -> dict[str, DataFrame]:
@@ -174,6 +188,7 @@ def materialize(
     """
     validate(params)
     spine = run_spine(inputs, params)
+    params = with_time_range(params, spine)
     frames = {name: checkpointed(df) for name, df in compute_groups(inputs, spine, params, groups).items()}
     report = check_report(frames, groups) if any(g.checks for g in groups) else None
     passed = report is None or report.where(~F.col("passed")).isEmpty()

@@ -59,10 +59,14 @@ class RunParams:
     midnight_times: bool = False
     # The spine's as-of times when they are a known short list (backfills).
     as_of_times: tuple = ()
+    # Earliest and latest spine time of a run for a named target, once known.
+    time_range: tuple[datetime, datetime] | None = None
 
     @property
     def grain(self) -> str:
-        return "day" if self.midnight_times else "auto"
+        if self.midnight_times:
+            return "day"
+        return "exact" if self.time_range else "auto"
 
     @property
     def single_time(self) -> datetime | None:

@@ -5,6 +5,8 @@ Segments are ids whose features in the latest snapshots reach a least value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def investment_interest(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     return _at_least(accounts, INVESTMENT_INCOMING, ["customer_id", "account_id"]).join(visitors, "customer_id")
 
 
+def non_members(customers: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """``segment, customer_id`` of the snapshot's customers who are not in a segment of :data:`LEAST_VISITS`."""
+
+    def missing(segment: str):
+        feature, least = LEAST_VISITS[segment]
+        return F.when(~F.coalesce(F.col(feature) >= least, F.lit(False)), F.lit(segment))
+
+    return customers.select(F.explode(F.array_compact(F.array(*map(missing, segments)))).alias("segment"), "customer_id")
+
+
 # Where exports go and which entity attributes they carry.
 DESTINATIONS = {
     "email_currency_csv_dbfs_export": Destination(
