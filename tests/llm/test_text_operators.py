@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import hmm, language_id, line_quality, pieces, secret_scan, toxicity
 from tidemark.llm.columns import fold, share_below
+from tidemark.llm.secret_examples import Examples
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.isfile(MODEL), reason="TOKENIZER_DIR has no SentencePiece model")
@@ -192,6 +193,27 @@ def test_secrets_in_all_kinds_of_assignments(spark):
     assert clean[:8] == [*(f.format("[REDACTED]") for f in forms), "author: smith99"]
 
 
+def test_harmless_values_of_credentials_are_no_secrets(spark):
+    draw = random.Random(12)
+    # Made-up keys and passwords; none was ever valid.
+    key = "".join(draw.choices("0123456789abcdef", k=40))
+    harmless = ["auth: v1.2.3 release", 'password = "changeme123" # example', "token: 2048", "token=your-token-17 here", "auth = none", f"commit {key}"]
+    secret = [f"mail7.example.com token = {key}", f"Authorization: Bearer {key}", "password=hunter2", f'API_KEY = "{key}" # example'.upper()]
+    words = secret_scan.Dictionary(["change", "your", "release", "hunter", "none", "example", "company", "token", "here"])
+    found = secret_scan.scan(frame(spark, harmless + secret, prediction=[1] * 10, vector=["kept"] * 10), words).collect()
+    assert {r.doc_id for r in found} == set(range(10)) and {r.vector for r in found} == {"kept"}
+    assert {r.doc_id for r in found if r.secret} == {6, 7, 8, 9}
+    assert {r.doc_id for r in found if r.named and not r.secret} >= {0, 1, 3}  # what a rule on names alone gets wrong
+
+
+def test_forest_is_right_on_examples_it_has_not_seen(spark):
+    words = secret_scan.Dictionary("release change hunter river mountain letter garden window bridge yellow carpet number".split())
+    model = secret_scan.train(secret_scan.example_findings(spark, words))
+    texts = spark.createDataFrame(list(Examples(words.words, seed=77).texts(60)), "text string, path string, secret_at int")
+    told = secret_scan.classify(secret_scan.findings(texts, words, path="path"), model).selectExpr("start = secret_at AS wanted", "secret").collect()
+    assert sum(r.wanted == r.secret for r in told) > 0.97 * len(told) and sum(r.wanted for r in told) > 150
+
+
 def test_share_below_bounds_a_sample(spark):
     rows = spark.range(20_000)
     assert 800 < rows.where(share_below("id", 1000, 20_000)).count() < 1200

@@ -5,7 +5,9 @@ encoded keys, and values of any length given to a credential's name.  Runs joine
 by dots are one candidate.  Most are harmless: long words, numbers, checksums, placeholders.
 Each candidate is described by its length, how its characters follow each other,
 how much of it dictionary words cover, and the words beside it and in the path
-of its text.  A forest trained on labelled findings then tells which are secret.
+of its text.  A forest trained on labelled findings then tells which are secret;
+nothing else decides.  Until findings were reviewed, it learns from the examples of
+:mod:`tidemark.llm.secret_examples`.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import free_name, share_below
-from tidemark.session import checkpointed
+from tidemark.llm.secret_examples import Examples
 
 # A run may end with "=" as padding; elsewhere "=" parts a name from its value.
 RUN = r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+(?:=++(?![\"']?\w))?+(?!\w)"
@@ -39,6 +41,7 @@ HARMLESS = re.compile(r"sha\d*|md5|checksum|digest|commit|uuid|hash|isbn|iban|ph
 SAMPLE = re.compile(r"example|sample|dummy|placeholder|test|fixture|mock|docs?\b|changeme|xxxx", re.I)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 NAMED = re.compile(rf"(?:{CREDENTIAL.pattern})[\w-]*[\"']?\s*[=:]\s*[\"']?$", re.I)
+FOLLOWS = re.compile(rf"(?:{CREDENTIAL.pattern})[\w-]*(?:\s+is)?\s+$", re.I)
 
 FEATURES = (
     "length",
@@ -47,11 +50,15 @@ FEATURES = (
     "letter_pairs",
     "digits",
     "upper",
+    "signs",
     "covered",
     "assigned",
+    "named",
+    "follows",
     "credential_near",
     "harmless_near",
     "sample_near",
+    "sample_value",
     "sample_path",
 )
 
@@ -100,11 +107,15 @@ def describe(value: str, before: str, after: str, path: str, finder: tuple) -> l
         sum(follow) / max(1, len(follow)),
         kinds.count(0) / size,
         kinds.count(2) / size,
+        kinds.count(3) / size,
         sum(covered) / size,
         float(bool(ASSIGNED.search(before))),
+        float(bool(NAMED.search(before))),
+        float(bool(FOLLOWS.search(before))),
         float(bool(CREDENTIAL.search(before))),
         float(bool(HARMLESS.search(before))),
-        float(bool(SAMPLE.search(before) or SAMPLE.search(after) or SAMPLE.search(value))),
+        float(bool(SAMPLE.search(before) or SAMPLE.search(after))),
+        float(bool(SAMPLE.search(value))),
         float(bool(SAMPLE.search(path))),
     ]
 
@@ -147,7 +158,7 @@ def findings(docs: DataFrame, dictionary: Dictionary, text: str = "text", path:
     return rows.select("*", f"{column}.*").drop(column)
 
 
-def train(labelled: DataFrame, label: str = "secret", max_findings: int = 50_000, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
+def train(labelled: DataFrame, label: str = "secret", max_findings: int = 50_000, trees: int = 40, depth: int = 10) -> RandomForestClassificationModel | None:
     """A forest over ``labelled(features, label)``; none if a class is missing.
 
     At most about ``max_findings`` of each class are used, chosen by a hash.
@@ -162,31 +173,32 @@ def train(labelled: DataFrame, label: str = "secret", max_findings: int = 50_000
     return RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=trees, maxDepth=depth, seed=3).fit(rows)
 
 
-def classify(rows: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+def classify(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
     """Adds ``score``, the chance that a finding is secret, and ``secret``.
 
-    Without a model the score is 1 for ``named`` findings and 0 for others.
+    Columns of ``rows`` with these names are replaced; all others stay.
     """
-    if model is None:
-        return rows.withColumn("score", F.col("named").cast("double")).withColumn("secret", F.col("named"))
-    told = model.transform(rows.withColumn("vector", array_to_vector("features")))
-    told = told.withColumn("score", vector_to_array("probability")[1]).drop("vector", "rawPrediction", "probability", "prediction")
-    return told.withColumn("secret", F.col("score") >= 0.5)
+    vector, raw, chance, told = (free_name(rows, n) for n in ("_vector", "_raw", "_chance", "_told"))
+    model = model.copy().setFeaturesCol(vector).setRawPredictionCol(raw).setProbabilityCol(chance).setPredictionCol(told)
+    scored = model.transform(rows.withColumn(vector, array_to_vector("features"))).withColumn("score", vector_to_array(chance)[1])
+    return scored.drop(vector, raw, chance, told).withColumn("secret", F.col("score") >= 0.5)
+
+
+def example_findings(spark: SparkSession, dictionary: Dictionary, each: int = 600) -> DataFrame:
+    """Findings in made-up texts with ``secret`` as label, ``each`` for every rule."""
+    texts = spark.createDataFrame(list(Examples(dictionary.words).texts(each)), "text string, path string, secret_at int")
+    return findings(texts, dictionary, path="path").withColumn("secret", F.col("start") == F.col("secret_at"))
 
 
 def scan(docs: DataFrame, dictionary: Dictionary, text: str = "text", path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """All candidates of ``docs`` with their scores.
 
-    ``labelled`` holds reviewed findings with ``features`` and ``secret``.
-    Where there are none yet, the scan's own findings serve, labelled by
-    whether a credential's name is given the value directly.  Those so labelled
-    are secret, also where the forest has seen too few of their form.
+    ``labelled`` holds reviewed findings with ``features`` and ``secret``.  Where
+    there are none, or only secret or only harmless ones, made-up examples serve.
     """
-    rows = checkpointed(findings(docs, dictionary, text, path))
-    if labelled is not None:
-        return classify(rows, train(labelled))
-    told = classify(rows, train(rows, "named"))
-    return told.withColumns({"score": F.when(F.col("named"), 1.0).otherwise(F.col("score")), "secret": F.col("named") | F.col("secret")})
+    model = train(labelled) if labelled is not None else None
+    model = model or train(example_findings(docs.sparkSession, dictionary))
+    return classify(findings(docs, dictionary, text, path), model)
 
 
 def redact(docs: DataFrame, dictionary: Dictionary, text: str = "text", path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
