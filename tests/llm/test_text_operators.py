@@ -60,6 +60,14 @@ def test_line_quality_counts_and_verdicts(spark):
     assert {r.doc_id for r in kept.collect()} >= {0, 2} and kept.columns == ["doc_id", "text"]
 
 
+def test_boilerplate_phrases_do_not_condemn_long_paragraphs():
+    rules = line_quality.LineRules()
+    keeps = lambda line: rules.keeps_line(line.encode(), len(line.split()))
+    assert not keeps("We use cookies. Click here for our privacy policy.") and not keeps("All rights reserved.")
+    assert keeps("She gave him a cookie and told him that " + "the long story went on " * 8)
+    assert not keeps("Click here to sign up, accept each cookie and read the privacy policy. " * 4)
+
+
 def test_toxicity_ignores_identity_terms(spark):
     draw = random.Random(5)
     plain = ["the", "river", "house", "walks", "slowly", "today", "garden", "reads", "bread", "music"]

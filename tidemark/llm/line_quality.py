@@ -1,7 +1,7 @@
 """Quality filter that cleans line by line before it judges a document.
 
-Each line is held against punctuation, navigation and boilerplate rules.  Lines
-that break one are removed, and a document that loses too many of its words
+Each line is held against punctuation, navigation and boilerplate rules.  A long
+line that merely mentions a boilerplate phrase is text.  Lines that break a rule are removed, and a document that loses too many of its words
 this way is rejected, as is one that fails the base counts.
 """
 
@@ -39,6 +39,7 @@ class LineRules:
     max_repeated: float = 0.5
     max_marked: float = 0.2  # marked words in a line
     max_parted: float = 0.2  # separators in a line
+    phrase_words: int = 25  # longest line, in words, that one boilerplate phrase condemns
     max_removed: float = 0.5  # words in removed lines of a document
 
     def keeps_line(self, line: bytes, words: int) -> bool:
@@ -49,7 +50,8 @@ class LineRules:
             return False
         if len(SEPARATOR.findall(line)) > self.max_parted * words:
             return False
-        return not BOILERPLATE.search(line.lower())
+        phrases = len(BOILERPLATE.findall(line.lower()))
+        return not phrases or words > self.phrase_words * phrases
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
