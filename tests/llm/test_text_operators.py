@@ -68,6 +68,12 @@ def test_boilerplate_phrases_do_not_condemn_long_paragraphs():
     assert not keeps("Click here to sign up, accept each cookie and read the privacy policy. " * 4)
 
 
+def test_identity_terms_are_swapped_in_every_language():
+    terms = toxicity.IDENTITY_TERMS
+    assert any("hombres" in t for t in toxicity.swapped("Las mujeres leen", terms)) and any("männer" in t for t in toxicity.swapped("Die Frauen lesen", terms))
+    assert toxicity.swapped("Das Haus am Fluss", terms) == []
+
+
 def test_toxicity_ignores_identity_terms(spark):
     draw = random.Random(5)
     plain = ["the", "river", "house", "walks", "slowly", "today", "garden", "reads", "bread", "music"]

@@ -28,7 +28,8 @@ from tidemark.session import checkpointed
 WORDS = re.compile(r"[^\W\d_]+")
 PART = 6
 
-# Terms of one kind can stand for each other in a sentence.
+# Terms of one kind can stand for each other in a sentence: English, then German,
+# French and Spanish ones that no earlier line has.
 IDENTITY_TERMS = (
     ("woman", "man"),
     ("women", "men"),
@@ -42,6 +43,28 @@ IDENTITY_TERMS = (
     ("immigrant", "citizen", "refugee"),
     ("immigrants", "citizens", "refugees"),
     ("deaf", "blind", "disabled"),
+    ("frau", "mann"),
+    ("frauen", "männer"),
+    ("mädchen", "jungen"),
+    ("schwule", "lesben", "heteros"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimisch", "christlich", "jüdisch"),
+    ("afrikaner", "europäer", "amerikaner", "türken", "polen", "araber"),
+    ("einwanderer", "bürger", "flüchtlinge"),
+    ("femme", "homme"),
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("lesbiennes", "homosexuels", "hétéros"),
+    ("musulmans", "chrétiens", "juifs", "athées"),
+    ("africains", "européens", "américains", "arabes", "chinois"),
+    ("immigrés", "citoyens", "réfugiés"),
+    ("mujer", "hombre"),
+    ("mujeres", "hombres"),
+    ("niñas", "niños"),
+    ("lesbianas", "homosexuales", "heterosexuales"),
+    ("musulmanes", "cristianos", "judíos", "ateos"),
+    ("africanos", "europeos", "americanos", "mexicanos", "chinos"),
+    ("inmigrantes", "ciudadanos", "refugiados"),
 )
 
 
