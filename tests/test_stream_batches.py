@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.helpers import utc
 from tidemark.operators.history import DatedSnapshots
 from tidemark.sources.tables import TableStore
-from tidemark.streaming.batches import BatchTable, LateVisits, start_fresh_alerts
-from tidemark.streaming.landing import land_commits
-from tidemark.streaming.visits import ARRIVING_VISIT_SCHEMA, visit_stream
-from tests.test_streaming import HighScore
+from tidemark.streaming.batches import BatchTable, LateVisits, start_first_visits, start_fresh_alerts
+from tidemark.streaming.landing import append_commits, create_landing, land_commits
+from tidemark.streaming.visits import ARRIVING_VISIT_SCHEMA, first_visit_per_window, visit_stream
+from tests.test_streaming import COMMITS, EXPECTED, HighScore, _keys
 
 LATE = "customer_id bigint, visit_timestamp timestamp, url string, arrived_at timestamp, newest_visit_timestamp timestamp"
 
@@ -66,3 +66,25 @@ def test_alerts_use_the_snapshot_published_last(spark, workdir):
         query.awaitTermination()
     alerts = sink.read("customer_id bigint, v bigint, snapshot_timestamp timestamp").orderBy("customer_id", "v").collect()
     assert [(a.customer_id, a.v, a.snapshot_timestamp.day) for a in alerts] == [(1, 10, 2), (1, 20, 3), (2, 10, 2)]
+
+
+@pytest.mark.parametrize("cut", [3, 6])
+def test_first_visits_do_not_depend_on_commits_per_batch(spark, workdir, cut):
+    sink = BatchTable(spark, f"{workdir}/first")
+    rows = [(c, t, u, utc(2024, 2, 1, 0, i)) for i, commit in enumerate(COMMITS) for c, t, u in commit]
+    for part in (rows[:cut], rows[cut:]):
+        frame = spark.createDataFrame(part, ARRIVING_VISIT_SCHEMA).withColumn("landed", F.lit(part[-1][3]))
+        land_commits(spark, frame, "landed", f"{workdir}/landing", mode="append")
+        stream = visit_stream(spark, f"{workdir}/landing", ARRIVING_VISIT_SCHEMA)
+        start_first_visits(stream, lambda v, n: sink.store(first_visit_per_window(v), n), f"{workdir}/checkpoint").awaitTermination()
+    kept = spark.read.parquet(sink.path)
+    assert _keys(kept) == EXPECTED
+    assert "/b" not in [r.url for r in kept.collect()]
+
+
+def test_each_commit_is_appended_in_whole(spark, workdir):
+    store = TableStore(spark, workdir)
+    rows = spark.createDataFrame([(i, utc(2024, 1, 1), "/", utc(2024, 1, 1, i // 2)) for i in range(6)], ARRIVING_VISIT_SCHEMA)
+    create_landing(store, rows.drop("arrived_at"), "raw.visits")
+    assert append_commits(store, rows, "arrived_at", "raw.visits") == 3
+    assert sorted(map(str, store.read("raw.visits").collect())) == sorted(map(str, rows.drop("arrived_at").collect()))
