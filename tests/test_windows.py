@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.windows import in_time_window, register_window_functions
 from tidemark.functions.text import contains_keyword
+from tidemark.operators.spine import dated_spine
 from tidemark.operators.windowed import count_windowed, distinct_windowed, max_windowed, median_windowed, sum_windowed, windowed_agg
 from tests.helpers import utc
 
@@ -201,3 +202,13 @@ def test_distinct_counts_and_medians_per_window(spark):
                 assert (median is None) == (not amounts)
                 if amounts:
                     assert min(sum(a <= median for a in amounts), sum(a >= median for a in amounts)) >= 0.47 * len(amounts)
+
+
+def test_many_known_times_are_dealt_out_by_id_alone(spark):
+    visits = spark.range(50).selectExpr("id % 5 AS customer_id", "timestamp'2024-03-01' + make_dt_interval(id) AS t")
+    times = [utc(2024, 3, d) for d in range(1, 20)]
+    spine = dated_spine(spark.range(7).withColumnRenamed("id", "customer_id"), times)
+    out = windowed_agg(visits, spine, time_col="t", windows=["14d"], columns_fn=lambda w: [count_windowed("n", F.lit(1))], dense=True, as_of_times=times)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert out.count() == 7 * 19 and out.where("n IS NULL").count() >= 2 * 19
+    assert "Join" not in plan and plan.count("Exchange") == 2

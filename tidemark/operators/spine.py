@@ -83,3 +83,12 @@ def dated_spine(
 def spine_keys(spine: DataFrame, id_col: str = "customer_id", ts_col: str = "timestamp") -> DataFrame:
     """Distinct (id, timestamp) keys, so a repeated spine row never doubles a feature."""
     return spine.select(id_col, ts_col).dropDuplicates([id_col, ts_col])
+
+
+# Spine rows that one task aggregates and sorts in memory.
+ROWS_PER_TASK = 1_500_000
+
+
+def id_partitions(spine: DataFrame) -> int:
+    """How many parts a spine is dealt out to by id, so that a task's memory stays bounded."""
+    return max(spine.sparkSession.sparkContext.defaultParallelism, -(-spine.count() // ROWS_PER_TASK))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.windows import in_time_window, parse_window, window_label
-from tidemark.operators.spine import as_utc, is_utc_midnight, spine_keys
+from tidemark.operators.spine import as_utc, id_partitions, is_utc_midnight, spine_keys
 
 _AGGS = ("sum", "count", "min", "max", "distinct", "median")
 _ASOF = "__asof"
@@ -189,7 +189,12 @@ def windowed_agg(
         # Day buckets pay off when each event would otherwise be expanded to
         # several as-of times; for one time they only add a shuffle.
         bucketed = len(set(known)) > 1 and day_ok and all(is_utc_midnight(t) for t in known)
-        out = _expanded(ev, specs, id_col, time_col, closed, dense, longest, sorted(set(known)), bucketed)
+        times = sorted(set(known))
+        if len(times) > 1:
+            rows = spine.select(id_col, F.col(ts_col).alias(_ASOF))
+            out = _stacked(ev, rows, specs, id_col, time_col, closed, dense, longest, times, bucketed)
+            return out.select(id_col, F.col(_ASOF).alias(ts_col), *[wc.name for _, _, wc in specs])
+        out = _expanded(ev, specs, id_col, time_col, closed, dense, longest, times, bucketed)
         return _finish(out, keys, specs, id_col, ts_col, dense)
     if as_of is not None and grain == "auto":
         grain = "day" if is_utc_midnight(as_of) else "exact"
@@ -277,8 +282,35 @@ def _expanded(ev, specs, id_col, time_col, closed, dense, longest, times, bucket
         tcol = _BUCKET
     else:
         base, partial_names, tcol = ev, None, time_col
+    exploded = base.select("*", F.explode(_holding(times, tcol, dense, longest)).alias(_ASOF))
+    return exploded.groupBy(id_col, _ASOF).agg(*_window_aggs(specs, tcol, closed, partial_names))
+
+
+def _stacked(ev, spine, specs, id_col, time_col, closed, dense, longest, times, bucketed):
+    """As :func:`_expanded`, then met with the spine, for several as-of times.
+
+    Spine rows and events are dealt out together by id alone, before events are
+    repeated for each time, so neither the repeated rows nor a join is shuffled.
+    """
+    if bucketed:
+        base, partial_names = _day_buckets(ev, specs, id_col, time_col)
+        tcol = _BUCKET
+    else:
+        base, partial_names, tcol = ev, None, time_col
+    wanted, parts = "__wanted", "__event"
+    rows = base.withColumn(parts, F.lit(True)).unionByName(spine.withColumnRenamed(_ASOF, wanted), allowMissingColumns=True)
+    rows = rows.repartition(id_partitions(spine), id_col)
+    moments = F.when(F.col(parts), _holding(times, tcol, dense, longest)).otherwise(F.array(wanted))
+    exploded = rows.select("*", F.explode(moments).alias(_ASOF))
+    has_event, has_key = F.max(parts).alias(parts), F.max(F.col(parts).isNull()).alias(wanted)
+    out = exploded.groupBy(id_col, _ASOF).agg(*_window_aggs(specs, tcol, closed, partial_names), has_event, has_key)
+    out = out.where(F.col(wanted) if dense else F.col(wanted) & F.col(parts))
+    return out.select(id_col, _ASOF, *[F.when(F.col(parts), F.col(wc.name)).alias(wc.name) for _, _, wc in specs])
+
+
+def _holding(times, tcol, dense, longest):
+    """The as-of times whose windows can hold an event."""
     longest_us = int(longest.total_seconds() * 1_000_000)
-    moments = F.array(*[F.lit(t).cast("timestamp") for t in times])
 
     def may_hold(t):
         cond = F.col(tcol) <= t
@@ -286,16 +318,19 @@ def _expanded(ev, specs, id_col, time_col, closed, dense, longest, times, bucket
             cond = cond & (F.col(tcol) >= F.timestamp_micros(F.unix_micros(t) - F.lit(longest_us)))
         return cond
 
-    exploded = base.select("*", F.explode(F.filter(moments, may_hold)).alias(_ASOF))
+    return F.filter(F.array(*[F.lit(t).cast("timestamp") for t in times]), may_hold)
+
+
+def _window_aggs(specs, tcol, closed, partial_names):
     aggs = []
     for _, span, wc in specs:
         inside = in_time_window(F.col(_ASOF), F.col(tcol), span, closed)
-        if bucketed:
+        if partial_names:
             part = F.col(partial_names[(str(wc.value), wc.agg)])
             aggs.append(_value(wc.agg, _merged(wc.agg, F.when(inside, part))).alias(wc.name))
         else:
             aggs.append(_value(wc.agg, _partial(wc.agg, F.when(inside, wc.value))).alias(wc.name))
-    return exploded.groupBy(id_col, _ASOF).agg(*aggs)
+    return aggs
 
 
 def _bucketed(ev, keys, specs, id_col, time_col, closed, dense, global_cut, longest):

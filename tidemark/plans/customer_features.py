@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import EMAIL_VALID_PATTERN, contains_keyword
 from tidemark.operators.assemble import attribute_features
 from tidemark.operators.quality import AverageFailsBelow, InvalidCount, MissingPercent
-from tidemark.operators.spine import spine_keys
+from tidemark.operators.spine import id_partitions, spine_keys
 from tidemark.operators.windowed import WindowedColumn, windowed_agg
 from tidemark.plans.specs import Entity, FeatureGroup, FeatureSpec, RunParams
 
@@ -104,6 +104,9 @@ def _transactions_group(inputs: Mapping[str, DataFrame], spine: DataFrame, param
 
 
 def _email_group(inputs: Mapping[str, DataFrame], spine: DataFrame, params: RunParams) -> DataFrame:
+    if params.as_of_times:
+        # The many times of an id stay together for the keys and the join by id.
+        spine = spine.repartition(id_partitions(spine), "customer_id")
     keys = spine_keys(spine)
     return attribute_features(inputs["bank_customers"], keys, ["customer_email"])
 
