@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,9 @@ def test_each_commit_is_appended_in_whole(spark, workdir):
     create_landing(store, rows.drop("arrived_at"), "raw.visits")
     assert append_commits(store, rows, "arrived_at", "raw.visits") == 3
     assert sorted(map(str, store.read("raw.visits").collect())) == sorted(map(str, rows.drop("arrived_at").collect()))
+
+
+def test_commits_are_written_by_several_tasks(spark, workdir):
+    rows = spark.createDataFrame([(i, utc(2024, 1, 1), "/", utc(2024, 1, 1, 0, i)) for i in range(20)], ARRIVING_VISIT_SCHEMA)
+    assert land_commits(spark, rows, "arrived_at", f"{workdir}/landing") == 20
+    assert len({f.name.split("-")[1] for f in Path(workdir).rglob("part-*.parquet")}) > 1
