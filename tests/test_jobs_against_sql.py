@@ -7,6 +7,8 @@ import pytest
 from tidemark.jobs import exports, features, history, ingest, segments
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
+from tests.conftest import data_root
+from tidemark.jobs.daily import mortgage_interest_model_training
 
 CASES = [
     (features.target_spine_no_target, features.TARGET_SPINE_NO_TARGET_SQL),
@@ -51,3 +53,8 @@ def test_job_matches_sql(spark, job, sql):
 def test_job_matches_sql_on_odd_rows(spark, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, folder), duck(folder).sql(sql))
+
+
+def test_model_training_looks_its_features_up_once(spark):
+    scored = mortgage_interest_model_training(spark, data_root())
+    assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()

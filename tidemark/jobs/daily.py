@@ -89,7 +89,8 @@ def mortgage_interest_model_training(spark: SparkSession, folder: str) -> DataFr
     rows = fill_defaults(rows, {f: 0 for f in MODEL_FEATURES}).withColumn(
         "label", (F.col("target") == F.lit(MORTGAGE_TARGET)).cast("double")
     )
-    train, test = holdout_split(rows)
+    # Fitting and scoring read the rows several times; the lookups run once.
+    train, test = holdout_split(checkpointed(rows))
     model = fit_interest_model(train, MODEL_FEATURES)
     keep = ["customer_id", "timestamp", "target", "label"]
     parts = [
