@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from tidemark.jobs import exports, features, history, ingest, segments
+from tidemark.jobs import daily, exports, features, history, ingest, segments
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
-from tests.conftest import data_root
-from tidemark.jobs.daily import mortgage_interest_model_training
 
 CASES = [
     (features.target_spine_no_target, features.TARGET_SPINE_NO_TARGET_SQL),
@@ -56,5 +54,5 @@ def test_job_matches_sql_on_odd_rows(spark, job, sql):
 
 
 def test_model_training_looks_its_features_up_once(spark):
-    scored = mortgage_interest_model_training(spark, data_root())
+    scored = daily.mortgage_interest_model_training(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()
