@@ -41,6 +41,16 @@ def test_only_partitions_with_erased_ids_are_rewritten(spark, store):
     assert erase_from_table(store, "f.nothing", ids) == 0
 
 
+def test_histories_are_stored_small_and_erased_without_a_further_copy(spark, store, monkeypatch):
+    upsert(store, "f.h", spark.createDataFrame([(i, utc(2024, 1, d), i) for i in (1, 2) for d in (1, 2)] + [(2, utc(2024, 1, 3), 5)], HISTORY))
+    monkeypatch.setattr("tidemark.operators.erasure.checkpointed", None)
+    for ids, left in (([2, 2], [1, 1]), ([1], [])):
+        assert erase_from_table(store, "f.h", spark.createDataFrame([(i,) for i in ids], "customer_id bigint"), [PARTITION_COL]) == 2 + (2 in ids)
+        assert [r.customer_id for r in read_history(store, "f.h").collect()] == left
+    upsert(store, "f.h", spark.createDataFrame([(3, utc(2024, 1, 4), 6)], HISTORY))
+    assert any(f.endswith(".zstd.parquet") for f in files(store.path("f.h")))
+
+
 def test_unpartitioned_tables_and_exports_are_cleaned(spark, store, workdir):
     members = spark.createDataFrame([("a", 1), ("a", 2), ("b", None)], "segment string, customer_id bigint")
     store.overwrite(members, "f.latest")

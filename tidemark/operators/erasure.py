@@ -27,6 +27,14 @@ def _without(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return rows.join(ids, id_col, "left_anti").select(rows.columns)
 
 
+# So many ids to erase are sent to every task, a few MB; stored rows are then not shuffled.
+SENT_IDS = 2_000_000
+
+
+def _sent(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.limit(SENT_IDS + 1).count() <= SENT_IDS else ids
+
+
 def erase_from_table(
     store: TableStore, table: str, ids: DataFrame, partition_by: Sequence[str] = (), id_col: str = "customer_id", schema: str | None = None
 ) -> int:
@@ -38,33 +46,34 @@ def erase_from_table(
     """
     if not store.has_rows(table):
         return 0
-    partition_by = list(partition_by)
+    partition_by, ids = list(partition_by), _sent(ids)
     store.finish_replacing(table, partition_by)
     reader = store.spark.read.option("mergeSchema", "true")
     rows = _as_text((reader.schema(schema) if schema else reader).parquet(store.path(table)), partition_by)
-    found = rows.join(ids, id_col, "left_semi")
     if not partition_by:
-        if found.isEmpty():
+        if rows.join(ids, id_col, "left_semi").isEmpty():
             return 0
         store.replace(_without(rows, ids, id_col), table)
         return 1
     # As many as there are dates or export runs with such ids.
-    touched = [tuple(r) for r in found.select(partition_by).distinct().collect()]
+    marked = rows.select(*partition_by, id_col).join(ids.withColumn("__erased", F.lit(True)), id_col, "left")
+    counts = marked.groupBy(partition_by).agg(F.count_if("__erased").alias("gone"), F.count_if(F.col("__erased").isNull()).alias("left"))
+    touched = {tuple(r)[:-1]: r["left"] for r in counts.where("gone > 0").drop("gone").collect()}
     if not touched:
         return 0
     same = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, values)]) for values in touched]
-    kept = checkpointed(_without(rows.where(reduce(lambda a, b: a | b, same)), ids, id_col))
-    store.overwrite_partitions(kept, table, partition_by)
+    kept = _without(rows.where(reduce(lambda a, b: a | b, same)), ids, id_col)
+    if any(touched.values()):
+        store.overwrite_partitions(kept, table, partition_by)
     # Partitions that have lost all their rows are not in ``kept`` and still stand.
-    left = {tuple(r) for r in kept.select(partition_by).distinct().collect()}
-    for values in set(touched) - left:
+    for values in (v for v, left in touched.items() if not left):
         store.empty_partition(table, dict(zip(partition_by, values)), kept.drop(*partition_by).schema)
     return len(touched)
 
 
 def erase_from_export(spark: SparkSession, path: str, schema: str, ids: DataFrame, id_col: str = "customer_id") -> int:
     """Write a CSV export again without the ids, if it has any; returns how many rows went."""
-    rows = read_export(spark, path, schema)
+    rows, ids = read_export(spark, path, schema), _sent(ids)
     gone = rows.join(ids, id_col, "left_semi").count()
     if gone:
         write_export(checkpointed(_without(rows, ids, id_col)), path)

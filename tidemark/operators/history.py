@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpointed
-from tidemark.sources.tables import TableStore, finished_folders
+from tidemark.sources.tables import PARTITION_CODEC, TableStore, finished_folders
 
 PARTITION_COL = "as_of_date"
 
@@ -63,7 +63,8 @@ def upsert(
     store.finish_replacing(table, [PARTITION_COL])
     if not store.has_rows(table):
         store.create_namespace(table)
-        with_partition(rows, ts_col).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(store.path(table))
+        first = with_partition(rows, ts_col).write.mode("overwrite").option("compression", PARTITION_CODEC)
+        first.partitionBy(PARTITION_COL).parquet(store.path(table))
         if not store.has_rows(table):
             store.overwrite(rows.limit(0), _columns_table(table))
         return read_history(store, table)

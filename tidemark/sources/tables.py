@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Of tables whose partitions are replaced, which are written often and read in part.
+PARTITION_CODEC = "zstd"
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a frame to SQL text under a session-scoped name."""
     df.createOrReplaceTempView(name)
@@ -134,7 +138,7 @@ class TableStore:
         are being replaced, :meth:`finish_replacing` completes it from there.
         """
         waiting = f"{self._waiting(name)}/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(waiting)
+        df.write.option("compression", PARTITION_CODEC).partitionBy(*partition_by).parquet(waiting)
         self._replace_from(waiting, df.schema, name, partition_by)
         remove_own_path(self.spark, waiting)
         return self.read(name)
@@ -176,6 +180,7 @@ class TableStore:
             .parquet(path)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", PARTITION_CODEC)
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
