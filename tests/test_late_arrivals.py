@@ -66,3 +66,13 @@ def test_customers_enter_segments_once_across_restarts(spark, workdir):
         start_sink(segment_entries(stream, known, words), f"{workdir}/entries", f"{workdir}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{workdir}/entries").selectExpr("segment", "customer_id", "unix_micros(entered_at)").collect()
     assert len(wanted) > 4 and sorted(map(tuple, got)) == sorted((*k, int(v.timestamp() * 1_000_000)) for k, v in wanted.items())
+
+
+def test_customers_share_a_state(spark, workdir):
+    arrived = utc(2024, 3, 1)
+    known = spark.range(3000).selectExpr("'loans' AS segment", "id AS customer_id")
+    stream = landed(spark, [(i, arrived, "/pujcky", arrived) for i in range(3000)], f"{workdir}/landing")
+    query = start_sink(segment_entries(stream, known, {"loans": "pujcky"}), f"{workdir}/entries", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{workdir}/entries").select("customer_id").distinct().count() == 3000
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1024

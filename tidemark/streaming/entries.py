@@ -32,12 +32,19 @@ def shown_interest(visits: DataFrame, keywords: Mapping[str, str], days: int = 3
     return visits.where(recent).select(F.explode(F.array_compact(hits)).alias("segment"), "customer_id", "arrived_at")
 
 
+# Customers are dealt out to so many parts of a segment, each with a state of its own.
+_SHARES = 1024
+
+
 def _enter(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first arrival of a customer who has not entered yet."""
-    first = min(part["arrived_at"].min() for part in parts)
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame({"segment": [key[0]], "customer_id": [key[1]], "entered_at": [first]})
+    """The first arrival of each of a part's customers who have not entered yet."""
+    first = pd.concat(part.groupby("customer_id", as_index=False)["arrived_at"].min() for part in parts)
+    first = first.groupby("customer_id", as_index=False)["arrived_at"].min()
+    entered = list(state.get[0]) if state.exists else []
+    new = first[~first["customer_id"].isin(entered)]
+    if len(new):
+        state.update((entered + new["customer_id"].tolist(),))
+        yield pd.DataFrame({"segment": key[0], "customer_id": new["customer_id"], "entered_at": new["arrived_at"]})
 
 
 def segment_entries(visits: DataFrame, outside: DataFrame, keywords: Mapping[str, str], days: int = 30) -> DataFrame:
@@ -48,4 +55,5 @@ def segment_entries(visits: DataFrame, outside: DataFrame, keywords: Mapping[str
     members yet.  The state grows with the entries, never with the visits.
     """
     new = shown_interest(visits, keywords, days).join(outside, ["segment", "customer_id"])
-    return new.groupBy("segment", "customer_id").applyInPandasWithState(_enter, ENTRY_SCHEMA, "entered boolean", "append", GroupStateTimeout.NoTimeout)
+    dealt = new.withColumn("share", F.pmod(F.xxhash64("customer_id"), F.lit(_SHARES))).groupBy("segment", "share")
+    return dealt.applyInPandasWithState(_enter, ENTRY_SCHEMA, "entered array<bigint>", "append", GroupStateTimeout.NoTimeout)
